@@ -19,12 +19,12 @@ def parse_reading_date(text: Column) -> Column:
     """
     t = F.trim(text)
     return (
-        F.when(t.rlike(ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+        F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
         .when(
             t.rlike(ISO_DATETIME),
             F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))),
         )
-        .when(t.rlike(DAY_FIRST_DATE), F.try_to_date(t, F.lit("dd-MM-yyyy")))
+        .when(t.rlike(DAY_FIRST_DATE), F.try_to_date(t, "dd-MM-yyyy"))
     )
 
 
