@@ -1,0 +1,77 @@
+"""Bucketed Parquet state that a stream replaces bucket by bucket.
+
+Streaming jobs here keep their state and their outputs as Parquet folders
+partitioned by a hash bucket of a key. A micro-batch recomputes the keys it
+touched and rewrites only the buckets holding them (dynamic partition
+overwrite). The new bucket contents are checkpointed (a reliable checkpoint
+in the shared checkpoint folder) before the overwrite, because Spark cannot
+overwrite the files it is reading. Rewriting a bucket from the same inputs
+gives the same files, so a replayed or retried batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fareflow.sources.files import path_exists
+
+BUCKETS = 64
+
+
+def bucket_of(*cols: str, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+def _full(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        schema.fields + [T.StructField("bucket", T.IntegerType()), T.StructField("_marker", T.BooleanType())]
+    )
+
+
+def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The state rows with their ``bucket``; empty before the first write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _full(schema)).drop("_marker")
+    return spark.read.schema(_full(schema)).parquet(path).where(F.col("_marker").isNull()).drop("_marker")
+
+
+def touched_buckets(keys: DataFrame) -> list[int]:
+    """Distinct buckets of a key frame; at most ``BUCKETS`` values reach the driver."""
+    return sorted(r[0] for r in keys.select("bucket").distinct().collect())
+
+
+def replace_buckets(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    key: list[str],
+    fresh: DataFrame,
+    touched: DataFrame,
+) -> None:
+    """Replace the rows of the ``touched`` keys with ``fresh`` rows.
+
+    ``fresh`` and ``touched`` carry ``bucket``. Untouched keys in the same
+    buckets are kept; other buckets are neither read nor written. Every
+    rewritten bucket also gets one marker row (ignored by readers), so a
+    bucket whose rows all went away is still replaced.
+    """
+    buckets = touched_buckets(touched)
+    if not buckets:
+        return
+    names = [f.name for f in schema.fields]
+    current = read_state(spark, path, schema).where(F.col("bucket").isin(buckets))
+    kept = current.join(touched.select(*key).distinct(), key, "left_anti").select(*names, "bucket")
+    live = kept.unionByName(fresh.select(*names, "bucket")).withColumn("_marker", F.lit(None).cast("boolean"))
+    markers = spark.createDataFrame([(b, True) for b in buckets], "bucket int, _marker boolean").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], "bucket", "_marker"
+    )
+    new_state = live.unionByName(markers).checkpoint(eager=True)
+    (
+        new_state.repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
