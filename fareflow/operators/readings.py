@@ -5,25 +5,35 @@ one day before the seed date). Readings arrive with replays (rows with the
 same ``seq`` are copies) and may repeat a step; the lowest ``seq`` of a
 step counts.
 
-Date repair is a left fold over a request's steps: when the page shows no
-usable date, or the same date as last time, the step falls back to the day
-before the last resolved date, and that fallback becomes the new "last"
-date, so later steps depend on earlier *outputs*. ``lag`` cannot see its
-own output, so the fold runs as ``aggregate`` over the request's steps in
-step order. A request never has more steps than its search horizon (one
-per day stepped back), so the per-request array is bounded by the horizon,
-not by the data volume; the hot route spreads over many requests.
-
-The same fold tracks the run of consecutive failed steps, so both cutoffs
-come out of one pass, and the per-request rows stay hash-partitioned by
-request id for every later window (no further shuffle).
+Date repair. Per request, in step order, with ``L`` the last resolved date:
+a step whose departure and return texts parse, and whose departure differs
+from ``L``, keeps its dates (``date_ok``); any other step falls back to
+``L`` minus one day (the run day when ``L`` is empty, which only happens at
+the first step) and returns the same day. Either way ``L`` becomes the
+step's departure. The rule looks recursive, since a fallback feeds later
+steps, but it has a closed form that plain window functions compute:
+
+* with ``p`` the step's position and ``v = day(d) + p``, the state
+  ``L + p`` only changes at accepted steps, where it becomes their ``v``;
+* a parsable step is rejected exactly when its ``v`` is one more than the
+  state, so between consecutive parsable steps with ``delta = v - v_prev``
+  a step is accepted outright when ``delta`` is neither 0 nor 1, and
+  otherwise flips the previous step's decision when ``delta = 1`` and
+  copies it when ``delta = 0``;
+* hence each segment of parsable steps (started by the first one or by a
+  ``delta`` outside {0, 1}) decides by the parity of its ``delta = 1``
+  count, and dates follow from the last accepted step.
+
+Everything is a window partitioned by request id: codegen'd, streaming
+within a request, and no request's steps are gathered into an array. The
+cutoffs (a failed step on the run day; three failed steps in a row) are
+window aggregates over the same partitions, so no further shuffle occurs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fareflow.functions.dates import parse_reading_date
 from fareflow.functions.prices import lowest_observed_price, parse_price_label
@@ -33,22 +43,6 @@ from fareflow.schemas import QUOTE_NAMES
 FAILURE_LIMIT = 3
 HORIZON_DAYS = 350
 
-STEP_FIELDS = ["step", "seq", "nav_ok", "sample_date", "dept_date_raw", "return_date_raw", "first_label", "second_label"]
-
-_STEP_OUT = T.StructType(
-    [
-        T.StructField("step", T.IntegerType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("nav_ok", T.BooleanType()),
-        T.StructField("sample_date", T.DateType()),
-        T.StructField("first_label", T.StringType()),
-        T.StructField("second_label", T.StringType()),
-        T.StructField("dept_date", T.DateType()),
-        T.StructField("return_date", T.DateType()),
-        T.StructField("date_ok", T.BooleanType()),
-    ]
-)
-
 
 def dedupe_replayed_quotes(quotes: DataFrame) -> DataFrame:
     """One row per seq with all its columns and the number of replayed copies.
@@ -110,121 +104,106 @@ def lowest_observed_prices(quotes: DataFrame, strip_separators: bool = False) ->
     )
 
 
-def _fold_step(acc: Column, x: Column) -> Column:
-    last = acc["last"]
-    usable = x["d"].isNotNull() & x["r"].isNotNull() & (last.isNull() | (x["d"] != last))
-    dept = F.when(usable, x["d"]).otherwise(F.coalesce(F.date_sub(last, 1), x["sample_date"]))
-    ret = F.when(usable, x["r"]).otherwise(dept)
-    fails = F.when(x["nav_ok"], F.lit(0)).otherwise(acc["fails"] + 1)
-    stop_fail = F.coalesce(acc["stop_fail"], F.when(fails >= FAILURE_LIMIT, x["step"]))
-    out = F.struct(
-        x["step"].alias("step"),
-        x["seq"].alias("seq"),
-        x["nav_ok"].alias("nav_ok"),
-        x["sample_date"].alias("sample_date"),
-        x["first_label"].alias("first_label"),
-        x["second_label"].alias("second_label"),
-        dept.alias("dept_date"),
-        ret.alias("return_date"),
-        usable.alias("date_ok"),
-    )
-    return F.struct(
-        dept.alias("last"),
-        fails.alias("fails"),
-        stop_fail.alias("stop_fail"),
-        F.concat(acc["out"], F.array(out)).alias("out"),
-    )
+def _day_number(date: Column) -> Column:
+    return F.unix_date(date)
 
 
-def fold_requests(readings: DataFrame) -> DataFrame:
-    """One row per request: its attributes, repaired steps and both cutoff steps.
+def repaired_steps(readings: DataFrame) -> DataFrame:
+    """One row per (request_id, step) with repaired dates and both cutoff steps.
 
-    Columns: request_id, airline_id, depart, arrive, cabin, sample_date,
-    ``steps`` (array of step structs in step order with dept_date,
-    return_date and date_ok), ``stop_fail`` (step completing the first run
-    of three failed steps) and ``stop_today`` (first failed step whose date
-    is the run day).
+    Columns: request_id, step, seq, nav_ok, sample_date, first_label,
+    second_label, dept_date, return_date, date_ok, ``stop_fail`` (the step
+    completing the first run of three failed steps, on every row of the
+    request) and ``stop_today`` (the first failed step dated on the run day).
     """
-    steps = readings_per_step(readings)
-    item = F.struct(
-        F.col("step"),
-        F.col("seq"),
-        F.col("nav_ok"),
-        F.col("sample_date"),
+    steps = readings_per_step(readings).select(
+        "request_id", "step", "seq", "nav_ok", "sample_date", "first_label", "second_label",
         parse_reading_date(F.col("dept_date_raw")).alias("d"),
         parse_reading_date(F.col("return_date_raw")).alias("r"),
-        F.col("first_label"),
-        F.col("second_label"),
     )
-    grouped = steps.groupBy("request_id").agg(
+    w = Window.partitionBy("request_id").orderBy("step")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    good = F.col("d").isNotNull() & F.col("r").isNotNull()
+    s = (
+        steps.withColumn("_p", F.row_number().over(w))
+        .withColumn("_s1", F.first("sample_date").over(upto))
+        .withColumn("_v", F.when(good, _day_number(F.col("d")) + F.col("_p")))
+        .withColumn("_prev", F.last("_v", ignorenulls=True).over(before))
+    )
+    delta = F.col("_v") - F.col("_prev")
+    reset = good & (F.col("_prev").isNull() | ~delta.isin(0, 1))
+    first_rejected = (F.col("_p") > 1) & (F.col("_v") == _day_number(F.col("_s1")) + 2)
+    s = (
+        s.withColumn("_reset", reset)
+        .withColumn("_start_rej", F.when(reset, F.col("_prev").isNull() & first_rejected))
+        .withColumn("_seg", F.sum(F.col("_reset").cast("int")).over(upto))
+    )
+    ws = Window.partitionBy("request_id", "_seg").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flips = F.sum(F.when(good & ~F.col("_reset") & (delta == 1), 1).otherwise(0)).over(ws)
+    s = s.withColumn("_flips", flips).withColumn("_seg_rej", F.first("_start_rej", ignorenulls=True).over(ws))
+    # Rejected exactly when the segment's start decision and the parity of its flips differ.
+    rejected = F.col("_seg_rej") != (F.col("_flips") % 2 == 1)
+    s = (
+        s.withColumn("date_ok", F.coalesce(good & ~rejected, F.lit(False)))
+        .withColumn("_j", F.last(F.when(F.col("date_ok"), F.col("_p")), ignorenulls=True).over(upto))
+        .withColumn("_dj", F.last(F.when(F.col("date_ok"), F.col("d")), ignorenulls=True).over(upto))
+    )
+    dept = (
+        F.when(F.col("date_ok"), F.col("d"))
+        .when(F.col("_j").isNotNull(), F.date_sub("_dj", (F.col("_p") - F.col("_j")).cast("int")))
+        .otherwise(F.date_sub("_s1", (F.col("_p") - 1).cast("int")))
+    )
+    s = s.withColumn("dept_date", dept).withColumn(
+        "return_date", F.when(F.col("date_ok"), F.col("r")).otherwise(F.col("dept_date"))
+    )
+    whole = Window.partitionBy("request_id")
+    three = w.rowsBetween(-(FAILURE_LIMIT - 1), Window.currentRow)
+    failed_run = F.sum(F.when(F.col("nav_ok"), 0).otherwise(1)).over(three) >= FAILURE_LIMIT
+    s = s.withColumn("_fail_end", F.when(failed_run, F.col("step")))
+    on_run_day = ~F.col("nav_ok") & (F.col("dept_date") == F.col("sample_date"))
+    return s.select(
+        "request_id", "step", "seq", "nav_ok", "sample_date", "first_label", "second_label",
+        "dept_date", "return_date", "date_ok",
+        F.min("_fail_end").over(whole).alias("stop_fail"),
+        F.min(F.when(on_run_day, F.col("step"))).over(whole).alias("stop_today"),
+    )
+
+
+def request_attributes(readings: DataFrame) -> DataFrame:
+    """One row per request: airline, route codes, cabin (equal on all its readings)."""
+    return readings.groupBy("request_id").agg(
         F.min("airline_id").alias("airline_id"),
         F.min("depart").alias("depart"),
         F.min("arrive").alias("arrive"),
         F.min("cabin").alias("cabin"),
-        F.min("sample_date").alias("sample_date"),
-        F.array_sort(F.collect_list(item)).alias("items"),
-    )
-    init = F.struct(
-        F.lit(None).cast("date").alias("last"),
-        F.lit(0).alias("fails"),
-        F.lit(None).cast("int").alias("stop_fail"),
-        F.array().cast(T.ArrayType(_STEP_OUT)).alias("out"),
-    )
-    folded = grouped.withColumn("acc", F.aggregate("items", init, _fold_step))
-    steps_col = F.col("acc.out")
-    today = F.array_min(
-        F.transform(
-            F.filter(steps_col, lambda e: (~e["nav_ok"]) & (e["dept_date"] == e["sample_date"])),
-            lambda e: e["step"],
-        )
     )
-    return folded.select(
-        "request_id",
-        "airline_id",
-        "depart",
-        "arrive",
-        "cabin",
-        "sample_date",
-        steps_col.alias("steps"),
-        F.col("acc.stop_fail").alias("stop_fail"),
-        today.alias("stop_today"),
-    )
-
 
-def _kept_before(stop: Column) -> Column:
-    return F.size(F.filter("steps", lambda e: e["nav_ok"] & (stop.isNull() | (e["step"] < stop)))).cast("bigint")
 
-
-def repaired_steps(folded: DataFrame) -> DataFrame:
-    """One row per request and step with the repaired dates (after ``fold_requests``)."""
-    return folded.select("request_id", F.inline("steps"))
+def repair_departure_dates(readings: DataFrame) -> DataFrame:
+    return repaired_steps(readings).select("request_id", "step", "dept_date", "return_date", "date_ok")
 
 
-def repair_departure_dates(readings: DataFrame) -> DataFrame:
-    return repaired_steps(fold_requests(readings)).select(
-        "request_id", "step", "dept_date", "return_date", "date_ok"
+def _cutoff(steps: DataFrame, stop: str) -> DataFrame:
+    before = F.col("nav_ok") & (F.col(stop).isNull() | (F.col("step") < F.col(stop)))
+    return steps.groupBy("request_id").agg(
+        F.min(stop).alias("stop_step"), F.count(F.when(before, 1)).alias("kept_steps")
     )
 
 
 def cutoff_at_today(readings: DataFrame) -> DataFrame:
     """Per request, the first failed step whose date is the run day, and good steps before it."""
-    folded = fold_requests(readings)
-    return folded.select(
-        "request_id", F.col("stop_today").alias("stop_step"), _kept_before(F.col("stop_today")).alias("kept_steps")
-    )
+    return _cutoff(repaired_steps(readings), "stop_today")
 
 
 def cutoff_after_failures(readings: DataFrame) -> DataFrame:
     """Per request, the step completing the first three failures in a row, and good steps before it."""
-    folded = fold_requests(readings)
-    return folded.select(
-        "request_id", F.col("stop_fail").alias("stop_step"), _kept_before(F.col("stop_fail")).alias("kept_steps")
-    )
+    return _cutoff(repaired_steps(readings), "stop_fail")
 
 
 def distinct_dates_per_request(readings: DataFrame) -> DataFrame:
     """Distinct repaired departure dates of each request's good steps, with the first step."""
-    steps = repaired_steps(fold_requests(readings)).where("nav_ok")
+    steps = repaired_steps(readings).where("nav_ok")
     return steps.groupBy("request_id", "dept_date").agg(
         F.min("step").alias("first_step"), F.count(F.lit(1)).alias("readings")
     )

@@ -159,9 +159,11 @@ def load_readings(
     arrive, status, reason), ``per_request`` and ``summary``.
     """
     stored = fact.read()
-    folded = rd.fold_requests(readings)
-    candidates, resolved = ig.normalise_folded(folded, dims, strip_separators)
-    new_rows = ig.new_fact_rows(candidates, stored)
+    # Repaired steps and resolved requests feed several outputs: compute each once.
+    steps = rd.repaired_steps(readings).checkpoint(eager=True)
+    resolved = ig.resolve_requests(rd.request_attributes(readings), dims).checkpoint(eager=True)
+    candidates = ig.normalise_steps(steps, resolved, strip_separators).checkpoint(eager=True)
+    new_rows = ig.new_fact_rows(candidates, stored, ig.departure_range(candidates))
     files.write_parquet(new_rows, f"{work_dir}/staged")
     staged = spark.read.parquet(f"{work_dir}/staged")
     fact.append(ig.build_fare_rows(staged))
@@ -234,9 +236,9 @@ def route_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_insights_job(spark: SparkSession, readings: DataFrame, dims: Dimensions, out_path: str) -> DataFrame:
     """Write one insights row per request from its just-collected readings."""
-    folded = rd.fold_requests(readings)
-    candidates, _ = ig.normalise_folded(folded, dims)
-    files.write_parquet(ig.request_insights(candidates, folded), out_path)
+    resolved = ig.resolve_requests(rd.request_attributes(readings), dims)
+    candidates = ig.normalise_steps(rd.repaired_steps(readings), resolved)
+    files.write_parquet(ig.request_insights(candidates, resolved), out_path)
     return spark.read.parquet(out_path)
 
 

@@ -158,9 +158,9 @@ def run_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _normalised(spark: SparkSession, data_dir: str):
     quotes = _t(spark, data_dir, "quotes")
-    folded = rd.fold_requests(quotes)
-    candidates, resolved = ig.normalise_folded(folded, read_dimensions(spark, data_dir))
-    return quotes, folded, candidates, resolved
+    steps = rd.repaired_steps(quotes)
+    resolved = ig.resolve_requests(rd.request_attributes(quotes), read_dimensions(spark, data_dir))
+    return quotes, steps, ig.normalise_steps(steps, resolved), resolved
 
 
 def normalise_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,11 +205,11 @@ def inserted_rows_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_step_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: readings, failures, fallbacks, kept rows and why it stopped."""
-    _, folded, candidates, resolved = _normalised(spark, data_dir)
-    return ig.request_step_outcomes(folded, candidates, resolved)
+    _, steps, candidates, resolved = _normalised(spark, data_dir)
+    return ig.request_step_outcomes(steps, candidates, resolved)
 
 
 def request_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blackout periods, peak and typical fare within each request's readings."""
-    _, folded, candidates, _ = _normalised(spark, data_dir)
-    return ig.request_insights(candidates, folded)
+    _, _, candidates, resolved = _normalised(spark, data_dir)
+    return ig.request_insights(candidates, resolved)
