@@ -22,7 +22,14 @@ from fareflow.schemas import (
     ZONE_ROUTE_FILE_SCHEMA,
 )
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
