@@ -8,6 +8,8 @@ blanks, holds that token; attribute order does not matter.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,8 +38,14 @@ def start_tags(html: Column) -> Column:
 
 
 def has_class(tag: Column, token: str) -> Column:
-    classes = F.split(F.trim(F.coalesce(attribute(tag, "class"), F.lit(""))), r"\s+")
-    return F.array_contains(classes, token)
+    """Whether the tag's class attribute, split on blanks, holds ``token`` (one regex test)."""
+    t = re.escape(token)
+    pattern = (
+        r"(?i)\sclass\s*=\s*(?:\"(?:[^\"]*\s)?" + t + r"(?:\s[^\"]*)?\""
+        r"|'(?:[^']*\s)?" + t + r"(?:\s[^']*)?'"
+        r"|" + t + r"(?=[\s/>]))"
+    )
+    return tag.rlike(pattern)
 
 
 def elements_with_class(tags: Column, token: str) -> Column:

@@ -159,10 +159,10 @@ def load_readings(
     arrive, status, reason), ``per_request`` and ``summary``.
     """
     stored = fact.read()
-    # Repaired steps and resolved requests feed several outputs: compute each once.
-    steps = rd.repaired_steps(readings).checkpoint(eager=True)
-    resolved = ig.resolve_requests(rd.request_attributes(readings), dims).checkpoint(eager=True)
-    candidates = ig.normalise_steps(steps, resolved, strip_separators).checkpoint(eager=True)
+    # Resolved requests (one row per request) feed the candidates and every report.
+    resolved = ig.resolve_requests(rd.request_attributes(readings), dims).cache()
+    # Candidates are read twice (date range, then the load): written once, lineage cut.
+    candidates = ig.normalise_steps(rd.repaired_steps(readings), resolved, strip_separators).checkpoint(eager=True)
     new_rows = ig.new_fact_rows(candidates, stored, ig.departure_range(candidates))
     files.write_parquet(new_rows, f"{work_dir}/staged")
     staged = spark.read.parquet(f"{work_dir}/staged")
@@ -170,7 +170,7 @@ def load_readings(
 
     statuses = resolved.select("request_id", "depart", "arrive", "status", "reason")
     files.write_parquet(statuses.where(F.col("status") == "rejected"), f"{work_dir}/rejects")
-    files.write_parquet(ig.inserted_rows_per_route(readings, staged), f"{work_dir}/per_request")
+    files.write_parquet(ig.inserted_rows_per_route(resolved, staged), f"{work_dir}/per_request")
     files.write_parquet(ig.run_status_summary(statuses), f"{work_dir}/summary")
     return LoadRun(
         appended=ig.build_fare_rows(staged),
