@@ -59,17 +59,23 @@ def dedupe_replayed_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def first_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:
+    """The row with the smallest ``order`` value of each key.
+
+    Written as ``row_number() = 1`` so that Spark adds a partial group limit
+    before the shuffle: each task keeps one row per key, so a key with many
+    rows (replayed copies, a hot load key) never reaches one task whole.
+    """
+    w = Window.partitionBy(*key).orderBy(order)
+    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
+
+
 def readings_per_step(readings: DataFrame) -> DataFrame:
     """One reading per (request_id, step): the one with the lowest seq.
 
     This also removes replays, since copies share their seq.
     """
-    rest = [c for c in readings.columns if c not in ("request_id", "step", "seq")]
-    return (
-        readings.groupBy("request_id", "step")
-        .agg(F.min(F.struct("seq", *rest)).alias("r"))
-        .select("request_id", "step", "r.*")
-    )
+    return first_per_key(readings, ["request_id", "step"], "seq")
 
 
 def parse_reading_dates(quotes: DataFrame) -> DataFrame:
