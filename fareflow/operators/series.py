@@ -188,3 +188,45 @@ def insights_of(flagged: DataFrame, key: list[str], order: str = "dept_date") ->
 def route_insights(fact: DataFrame, factor=BLACKOUT_FACTOR) -> DataFrame:
     """Blackout periods, peak blackout fare and typical fare of every series."""
     return insights_of(flag_days(daily_lowest_fare(fact), SERIES_KEY, factor), SERIES_KEY)
+
+
+def fare_calendar(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFrame:
+    """Lowest fare per directed route, cabin and departure date across airlines.
+
+    Each airline's series is first reduced to its daily lowest fare; the
+    cheapest airline of a day is then a top-1 per route, cabin and date
+    (lowest fare, then smallest airline id), limited map-side before the
+    shuffle. ``airlines`` counts the airlines priced that day.
+    """
+    days = daily_lowest_fare(fact, sentinel)
+    key = ["dept_arpt_id", "arrv_arpt_id", "cabin_id", "dept_date"]
+    best = Window.partitionBy(*key).orderBy("fare", "airline_id")
+    ranked = days.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1)
+    counts = days.groupBy(*key).agg(F.count(F.lit(1)).alias("airlines"))
+    return ranked.join(counts, key).select(
+        *key, F.col("fare").alias("lowest_fare"), "airline_id", "airlines"
+    )
+
+
+def fare_movement(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFrame:
+    """How each trip's lowest fare moved between consecutive sample days.
+
+    A trip is one series and departure date; per sample day it keeps the
+    lowest positive fare. The window runs over one trip's sample days, so
+    it is bounded by the days a trip was sampled.
+    """
+    dept_date = F.to_date(F.col("dept_datetime"))
+    keep = (F.col("fare") > 0) & (dept_date != F.lit(sentinel).cast("date")) & F.col("sample_datetime").isNotNull()
+    for c in SERIES_KEY:
+        keep = keep & F.col(c).isNotNull()
+    per_sample = (
+        fact.where(keep)
+        .groupBy(*SERIES_KEY, dept_date.alias("dept_date"), F.to_date("sample_datetime").alias("sample_date"))
+        .agg(F.min("fare").alias("fare"))
+    )
+    w = Window.partitionBy(*SERIES_KEY, "dept_date").orderBy("sample_date")
+    return (
+        per_sample.withColumn("prev_sample_date", F.lag("sample_date").over(w))
+        .withColumn("prev_fare", F.lag("fare").over(w))
+        .withColumn("change", F.col("fare") - F.col("prev_fare"))
+    )

@@ -343,3 +343,37 @@ WHERE reason IS NOT NULL GROUP BY 1, 2
 def unknown_zone_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per airline whose zone is missing or points to no zone."""
     return fo.unknown_zone_fares(_fact(spark, data_dir), read_table(spark, data_dir, "zones"))
+
+
+FARE_CALENDAR_SQL = SERIES_DAYS_SQL + """
+SELECT dept_arpt_id, arrv_arpt_id, cabin_id, dept_date,
+       min(fare) AS lowest_fare, arg_min(airline_id, (fare, airline_id)) AS airline_id, count(*) AS airlines
+FROM days GROUP BY 1, 2, 3, 4
+"""
+
+
+def fare_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest fare per route, cabin and departure date, with the airline offering it."""
+    return so.fare_calendar(_fact(spark, data_dir))
+
+
+FARE_MOVEMENT_SQL = """
+WITH s AS (
+  SELECT airline_id, dept_arpt_id, arrv_arpt_id, cabin_id, CAST(dept_datetime AS DATE) AS dept_date,
+         CAST(sample_datetime AS DATE) AS sample_date, min(fare) AS fare
+  FROM flight_availability
+  WHERE fare > 0 AND airline_id IS NOT NULL AND dept_arpt_id IS NOT NULL
+    AND arrv_arpt_id IS NOT NULL AND cabin_id IS NOT NULL AND sample_datetime IS NOT NULL
+    AND CAST(dept_datetime AS DATE) <> DATE '1900-01-01'
+  GROUP BY 1, 2, 3, 4, 5, 6
+)
+SELECT *, lag(sample_date) OVER w AS prev_sample_date, lag(fare) OVER w AS prev_fare,
+       fare - lag(fare) OVER w AS change
+FROM s
+WINDOW w AS (PARTITION BY airline_id, dept_arpt_id, arrv_arpt_id, cabin_id, dept_date ORDER BY sample_date)
+"""
+
+
+def fare_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each trip's lowest fare between consecutive sample days."""
+    return so.fare_movement(_fact(spark, data_dir))

@@ -34,6 +34,8 @@ CASES = [
     ("fare_id_collisions", rp.fare_id_collisions, rp.FARE_ID_COLLISIONS_SQL),
     ("mislabelled_cabin_rows", rp.mislabelled_cabin_rows, rp.MISLABELLED_CABIN_ROWS_SQL),
     ("unknown_zone_fares", rp.unknown_zone_fares, rp.UNKNOWN_ZONE_FARES_SQL),
+    ("fare_calendar", rp.fare_calendar, rp.FARE_CALENDAR_SQL),
+    ("fare_movement", rp.fare_movement, rp.FARE_MOVEMENT_SQL),
 ]
 
 
