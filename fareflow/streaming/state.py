@@ -68,8 +68,9 @@ def replace_buckets(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], "bucket", "_marker"
     )
     new_state = live.unionByName(markers).checkpoint(eager=True)
+    # Spread by bucket and key, so no bucket is written by a single task.
     (
-        new_state.repartition("bucket")
+        new_state.repartition("bucket", *key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
