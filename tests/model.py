@@ -1,7 +1,7 @@
 """A plain-Python model of the load path, written straight from its rules.
 
 It runs over collected rows of small tables and serves as the brute-force
-reference for the Spark operators that have no SQL statement.
+oracle for the Spark operators that have no SQL statement.
 """
 
 from __future__ import annotations

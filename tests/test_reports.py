@@ -110,7 +110,7 @@ def test_fare_band_and_rounding(spark):
     assert got[0].avg_fare == Decimal("9025.00")
     rows = [(1, 10, 20, 1, day(i + 1), 100) for i in range(7)] + [(1, 10, 20, 1, day(9), 101)]
     assert fo.avg_fare_by_route(fact_rows(spark, rows)).collect()[0].avg_fare == Decimal("100.13")
-    # Half-way cents round up: 1.005 as 201 / 2 ... (100.5 -> 100.50); 100.125 -> 100.13
+    # An exact half cent rounds up: 100.5 stays 100.50.
     rows = [(1, 10, 20, 1, day(1), 100), (1, 10, 20, 1, day(2), 101)]
     assert fo.avg_fare_by_route(fact_rows(spark, rows)).collect()[0].avg_fare == Decimal("100.50")
 
