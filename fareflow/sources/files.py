@@ -100,3 +100,8 @@ def export_fares(fares: DataFrame, root: str, run_time: dt.datetime) -> DataFram
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+def write_insights_csv(insights: DataFrame, path: str) -> None:
+    """Insights as CSV, the period list written as JSON text in one column."""
+    write_csv(insights.withColumn("blackout_periods", F.to_json("blackout_periods")), path)
