@@ -240,3 +240,46 @@ def test_unknown_airport_rejects_for_airport_first(spark, sf001):
     )
     r = ig.split_rejects(df, dims).first()
     assert (r.status, r.reason) == ("rejected", "airport")
+
+
+def test_date_grid_stops_at_the_run_day(spark):
+    reqs = spark.createDataFrame(
+        [(1, "u", "AAA", "BBB", "Economy", 1, dt.date(2025, 2, 8), dt.date(2025, 2, 15), dt.date(2025, 2, 5)),
+         (1, "u", "AAA", "BBB", "Economy", 1, dt.date(2025, 2, 8), dt.date(2025, 2, 15), dt.date(2025, 2, 5)),
+         (2, "u", "AAA", "BBB", "Economy", 1, dt.date(2025, 2, 5), dt.date(2025, 2, 9), dt.date(2025, 2, 5))],
+        SCHEMAS["search_requests"],
+    )
+    got = [(r.request_id, r.step, r.dept_date.day, r.return_date.day) for r in rd.expand_date_grid(reqs).orderBy("step").collect()]
+    assert got == [(1, 1, 7, 14), (1, 2, 6, 13), (1, 3, 5, 12)]
+    assert [r.step for r in rd.expand_date_grid(reqs, horizon=2).collect()] == [1, 2]
+
+
+def test_midnight_text_ignores_time_of_day(spark):
+    from fareflow.functions.dates import format_midnight
+
+    df = spark.createDataFrame([(dt.datetime(2025, 2, 5, 13, 45, 10),), (None,)], "t timestamp_ntz")
+    assert [r[0] for r in df.select(format_midnight(F.col("t"))).collect()] == ["2025-02-05 00:00:00", None]
+
+
+def test_stored_key_blocks_other_airlines_and_lower_fares(spark):
+    from fareflow.schemas import CANDIDATE_COLUMNS, FACT_SCHEMA
+
+    day = dt.date(2025, 3, 1)
+    stored = {f.name: None for f in FACT_SCHEMA.fields}
+    stored.update(id=5, airline_id=1, dept_arpt_id=10, arrv_arpt_id=20, cabin_id=1, fare=900,
+                  dept_datetime=dt.datetime(2025, 3, 1))
+    fact = spark.createDataFrame([tuple(stored[f.name] for f in FACT_SCHEMA.fields)], FACT_SCHEMA)
+    base = dict(request_id=1, step=1, seq=1, airline_id=2, dept_arpt_id=10, arrv_arpt_id=20, cabin_id=1, currency_id=1,
+                zone_id=None, cabin="Economy", airline_name="B", sample_date=day, dept_date=day,
+                return_date=day, fare=100, price_ok=True, date_ok=True)
+    other_day = dict(base, step=2, seq=2, dept_date=dt.date(2025, 3, 2))
+    cands = spark.createDataFrame(
+        [tuple(r[n] for n, _ in CANDIDATE_COLUMNS) for r in (base, other_day)],
+        ", ".join(f"{n} {t.simpleString()}" for n, t in CANDIDATE_COLUMNS),
+    )
+    kept = ig.insert_if_absent(cands, fact).collect()
+    assert [r.step for r in kept] == [2]
+    got = {r.step: r.existing for r in ig.count_existing_keys(cands, fact).collect()}
+    assert got == {1: 1, 2: 0}
+    ids = {r.step: r.id for r in ig.new_fact_rows(cands, fact).collect()}
+    assert ids == {2: 6}
