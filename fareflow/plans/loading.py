@@ -163,6 +163,11 @@ def _normalised(spark: SparkSession, data_dir: str):
     return quotes, steps, ig.normalise_steps(steps, resolved), resolved
 
 
+def _candidates_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates written once to the checkpoint folder, for queries that read them twice."""
+    return _normalised(spark, data_dir)[2].checkpoint(eager=True)
+
+
 def normalise_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw quote readings to one dated, priced, resolved row per request and day."""
     return _normalised(spark, data_dir)[2]
@@ -175,19 +180,19 @@ def first_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """New fare rows whose load key is not yet stored."""
-    winners = ig.first_write_wins(_normalised(spark, data_dir)[2])
+    winners = ig.first_write_wins(_candidates_once(spark, data_dir))
     return ig.insert_if_absent(winners, _t(spark, data_dir, "flight_availability"))
 
 
 def count_existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each candidate row, how many stored rows already carry its load key."""
-    return ig.count_existing_keys(_normalised(spark, data_dir)[2], _t(spark, data_dir, "flight_availability"))
+    return ig.count_existing_keys(_candidates_once(spark, data_dir), _t(spark, data_dir, "flight_availability"))
 
 
 def assign_fare_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for the rows to be appended, dense and above the stored maximum."""
     fact = _t(spark, data_dir, "flight_availability")
-    rows = ig.new_fact_rows(_normalised(spark, data_dir)[2], fact)
+    rows = ig.new_fact_rows(_candidates_once(spark, data_dir), fact)
     return rows.select("request_id", "step", "id")
 
 
@@ -198,8 +203,8 @@ def build_fare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inserted_rows_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare rows a load appends for each request, zeros included."""
-    quotes, _, candidates, _ = _normalised(spark, data_dir)
-    appended = ig.insert_if_absent(ig.first_write_wins(candidates), _t(spark, data_dir, "flight_availability"))
+    quotes = _t(spark, data_dir, "quotes")
+    appended = ig.insert_if_absent(ig.first_write_wins(_candidates_once(spark, data_dir)), _t(spark, data_dir, "flight_availability"))
     return ig.inserted_rows_per_route(quotes, appended)
 
 
