@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators import ingest as ig
 from fareflow.operators import readings as rd
+from fareflow.plans.jobs import request_insights_job
+from fareflow.session import run_folder
 from fareflow.sources.tables import read_dimensions, read_table
 
 
@@ -215,6 +217,10 @@ def request_step_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blackout periods, peak and typical fare within each request's readings."""
-    _, _, candidates, resolved = _normalised(spark, data_dir)
-    return ig.request_insights(candidates, resolved)
+    """Blackout periods, peak and typical fare within each request's readings.
+
+    Written as one insights row per request (periods kept as a list) under a
+    new run folder, and read back.
+    """
+    out = f"{run_folder(spark, 'request-insights')}/request_insights"
+    return request_insights_job(spark, _t(spark, data_dir, "quotes"), read_dimensions(spark, data_dir), out)

@@ -283,3 +283,37 @@ def test_stored_key_blocks_other_airlines_and_lower_fares(spark):
     assert got == {1: 1, 2: 0}
     ids = {r.step: r.id for r in ig.new_fact_rows(cands, fact).collect()}
     assert ids == {2: 6}
+
+
+def test_request_insights_match_model(spark, loaded):
+    data_dir, m = loaded
+    got = {r.request_id: r for r in lp.request_insights(spark, data_dir).collect()}
+    want = {}
+    by_req = {}
+    for c in m.candidates:
+        if c["fare"] > 0:
+            by_req.setdefault(c["request_id"], []).append(c)
+    for rid, rows in by_req.items():
+        rows.sort(key=lambda c: c["dept_date"])
+        n, s = len(rows), sum(c["fare"] for c in rows)
+        flags = [5 * c["fare"] * n > 6 * s for c in rows]
+        periods, start = [], None
+        for c, f in zip(rows, flags):
+            if f and start is None:
+                start = c["dept_date"]
+            if f:
+                end = c["dept_date"]
+            if not f and start is not None:
+                periods.append((start, end))
+                start = None
+        if start is not None:
+            periods.append((start, end))
+        calm = [c["fare"] for c, f in zip(rows, flags) if not f]
+        peak = max([c["fare"] for c, f in zip(rows, flags) if f], default=None)
+        want[rid] = (periods, peak, sum(calm) / len(calm) if calm else None)
+    assert set(got) == set(want)
+    for rid, (periods, peak, calm) in want.items():
+        r = got[rid]
+        assert [(p.start_date, p.end_date) for p in r.blackout_periods] == periods
+        assert r.peak_price == peak
+        assert r.avg_price_excluding_blackout == pytest.approx(calm)
