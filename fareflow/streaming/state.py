@@ -3,19 +3,21 @@
 Streaming jobs here keep their state and their outputs as Parquet folders
 partitioned by a hash bucket of a key. A micro-batch recomputes the keys it
 touched and rewrites only the buckets holding them (dynamic partition
-overwrite). The new bucket contents are checkpointed (a reliable checkpoint
-in the shared checkpoint folder) before the overwrite, because Spark cannot
-overwrite the files it is reading. Rewriting a bucket from the same inputs
-gives the same files, so a replayed or retried batch changes nothing.
+overwrite). The new bucket contents are first written to a staging table
+next to the state, because Spark cannot overwrite the files it is reading.
+Rewriting a bucket from the same inputs gives the same rows, so a replayed
+or retried batch changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareflow.sources.files import path_exists
+from fareflow.sources.files import path_exists, remove_own_folder
 
 BUCKETS = 64
 
@@ -67,12 +69,17 @@ def replace_buckets(
     markers = spark.createDataFrame([(b, True) for b in buckets], "bucket int, _marker boolean").select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], "bucket", "_marker"
     )
-    new_state = live.unionByName(markers).checkpoint(eager=True)
-    # Spread by bucket and key, so no bucket is written by a single task.
+    # The new bucket contents go to a staging table first (Spark cannot
+    # overwrite files it is reading); this run made it, so this run removes it.
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    live.unionByName(markers).write.mode("overwrite").parquet(staging)
     (
-        new_state.repartition("bucket", *key)
+        spark.read.schema(_full(schema))
+        .parquet(staging)
+        .repartition("bucket", *key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(path)
     )
+    remove_own_folder(spark, staging)
