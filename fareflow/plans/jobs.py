@@ -162,7 +162,9 @@ def load_readings(
     # Resolved requests (one row per request) feed the candidates and every report.
     resolved = ig.resolve_requests(rd.request_attributes(readings), dims).cache()
     # Candidates are read twice (date range, then the load): written once, lineage cut.
-    candidates = ig.normalise_steps(rd.repaired_steps(readings), resolved, strip_separators).checkpoint(eager=True)
+    candidates = files.materialise(
+        ig.normalise_steps(rd.repaired_steps(readings), resolved, strip_separators), f"{work_dir}/candidates"
+    )
     new_rows = ig.new_fact_rows(candidates, stored, ig.departure_range(candidates))
     files.write_parquet(new_rows, f"{work_dir}/staged")
     staged = spark.read.parquet(f"{work_dir}/staged")

@@ -8,6 +8,7 @@ from fareflow.operators import ingest as ig
 from fareflow.operators import readings as rd
 from fareflow.plans.jobs import request_insights_job
 from fareflow.session import run_folder
+from fareflow.sources.files import materialise
 from fareflow.sources.tables import read_dimensions, read_table
 
 
@@ -166,8 +167,8 @@ def _normalised(spark: SparkSession, data_dir: str):
 
 
 def _candidates_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates written once to the checkpoint folder, for queries that read them twice."""
-    return _normalised(spark, data_dir)[2].checkpoint(eager=True)
+    """Candidates written once to a run folder, for queries that read them twice."""
+    return materialise(_normalised(spark, data_dir)[2], f"{run_folder(spark, 'candidates')}/candidates")
 
 
 def normalise_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:

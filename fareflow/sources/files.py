@@ -109,6 +109,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table and read it back: computed once, lineage cut."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_insights_csv(insights: DataFrame, path: str) -> None:
     """Insights as CSV, the period list written as JSON text in one column."""
     write_csv(insights.withColumn("blackout_periods", F.to_json("blackout_periods")), path)
