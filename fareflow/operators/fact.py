@@ -102,10 +102,14 @@ def fact_load_key_duplicates(fact: DataFrame) -> DataFrame:
 def fare_id_collisions(fact: DataFrame) -> DataFrame:
     """Ids carried by rows that differ in some column (NULLs compare equal).
 
-    Exact copies collapse in the first aggregation (map-side, so a heavily
-    repeated row costs one record per task); the second counts variants.
+    Only ids stored more than once can collide, so those are found first
+    from the id column alone (map-side combined), and only their rows are
+    compared column by column. When few ids repeat, adaptive execution
+    broadcasts them and the full rows of all other ids are never shuffled.
     """
-    variants = fact.groupBy(*FACT_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = fact.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
+    rows = fact.join(repeated, "id", "left_semi")
+    variants = rows.groupBy(*FACT_NAMES).agg(F.count(F.lit(1)).alias("copies"))
     return (
         variants.groupBy("id")
         .agg(F.sum("copies").alias("stored_rows"), F.count(F.lit(1)).alias("variants"))
