@@ -26,6 +26,7 @@ from fareflow.operators import readings as rd
 from fareflow.operators import series as so
 from fareflow.operators import zones as zo
 from fareflow.plans.reports import busiest_airline
+from fareflow.plans.worklist_sql import PLANNING_WORKLIST_SQL, token_url_sql
 from fareflow.plans.zones import busiest_zone_airline
 from fareflow.schemas import CANDIDATE_COLUMNS, FACT_SCHEMA, SCHEMAS, SERIES_KEY
 from fareflow.session import run_folder
@@ -108,6 +109,38 @@ def stage_routes_csv(spark: SparkSession, data_dir: str, airline_id: int | None
     return files.read_routes(spark, path)
 
 
+def _plan_sql() -> str:
+    carrier = "(SELECT min(carrier) FROM airlines WHERE id = (SELECT airline_id FROM planning_airline))"
+    cabin = "(SELECT min(name) FROM cabins WHERE id = 1)"
+    cabin_byte = f"CASE {cabin} WHEN 'Economy' THEN '01' WHEN 'Business' THEN '03' END"
+    url = token_url_sql("DATE '2025-11-19'", "DATE '2025-11-26'", carrier, "w.depart_airport_set", "w.arrive_airport_set", cabin_byte)
+    return PLANNING_WORKLIST_SQL + f""",
+zone_airline AS (
+  SELECT z.zone_id, a.name AS airline_name
+  FROM (SELECT zone_id, min(airline_id) AS airline_id FROM zone_airports GROUP BY zone_id) z
+  LEFT JOIN airlines a ON a.id = z.airline_id
+),
+matched AS (
+  SELECT DISTINCT o.zone_id FROM airline_options o JOIN zone_airline n ON n.zone_id = o.zone_id
+  WHERE o.label IS NOT NULL AND n.airline_name IS NOT NULL AND contains(o.label, n.airline_name)
+),
+planned AS (
+  SELECT w.depart_airport_set AS origin, w.arrive_airport_set AS destination, {cabin} AS cabin,
+         CASE WHEN w.zone_id NOT IN (SELECT zone_id FROM matched) THEN 'no_airline_option'
+              WHEN length(w.depart_airport_set) <> 3 OR length(w.arrive_airport_set) <> 3
+                OR coalesce(length({carrier}), 0) <> 2 OR coalesce({cabin} NOT IN ('Economy', 'Business'), true)
+              THEN 'unsupported_route' END AS reason,
+         {url} AS token_url
+  FROM worklist w
+  WHERE EXISTS (SELECT 1 FROM airlines WHERE id = (SELECT airline_id FROM planning_airline))
+)
+SELECT origin, destination, cabin,
+       CASE WHEN reason IS NULL THEN 'requested' ELSE 'rejected' END AS status, reason,
+       CASE WHEN reason IS NULL THEN token_url END AS url
+FROM planned
+"""
+
+
 def plan_requests_job(spark: SparkSession, data_dir: str, airline_id: int | None = None, **params) -> DataFrame:
     """Plan one search request per unsaturated route of one airline."""
     t = {n: read_table(spark, data_dir, n) for n in
@@ -129,6 +162,9 @@ def plan_requests_job(spark: SparkSession, data_dir: str, airline_id: int | None
     )
 
 
+PLAN_REQUESTS_JOB_SQL = _plan_sql()
+
+
 # ---------------------------------------------------------------- loading
 
 

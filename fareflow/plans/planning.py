@@ -8,6 +8,7 @@ from fareflow.functions.urls import DEFAULT_BASE_URL
 from fareflow.operators import pages as pg
 from fareflow.operators import planning as pn
 from fareflow.plans.jobs import DEFAULT_SEED_DEPART, DEFAULT_SEED_RETURN
+from fareflow.plans.worklist_sql import PLANNING_WORKLIST_SQL, token_url_sql
 from fareflow.plans.zones import route_worklist
 from fareflow.sources.tables import read_table
 
@@ -40,6 +41,17 @@ def rewrite_cabin_token(spark: SparkSession, data_dir: str) -> DataFrame:
     return pn.rewrite_request_cabins(read_table(spark, data_dir, "search_requests"))
 
 
+BUILD_SEARCH_REQUESTS_SQL = PLANNING_WORKLIST_SQL + f"""
+SELECT zone_id, depart_airport_set AS origin, arrive_airport_set AS destination, 'Economy' AS cabin,
+       {token_url_sql("DATE '2025-11-19'", "DATE '2025-11-26'",
+                      "(SELECT min(carrier) FROM airlines WHERE id = (SELECT airline_id FROM planning_airline))",
+                      "depart_airport_set", "arrive_airport_set", "'01'")} AS url
+FROM worklist
+WHERE length(depart_airport_set) = 3 AND length(arrive_airport_set) = 3
+  AND length((SELECT min(carrier) FROM airlines WHERE id = (SELECT airline_id FROM planning_airline))) = 2
+"""
+
+
 def build_search_requests(
     spark: SparkSession,
     data_dir: str,

@@ -25,6 +25,8 @@ from fareflow.sources.tables import read_dimensions, read_table
 CASES = [
     ("build_search_url", pp.build_search_url, pp.BUILD_SEARCH_URL_SQL),
     ("rewrite_cabin_token", pp.rewrite_cabin_token, pp.REWRITE_CABIN_TOKEN_SQL),
+    ("build_search_requests", pp.build_search_requests, pp.BUILD_SEARCH_REQUESTS_SQL),
+    ("plan_requests_job", jobs.plan_requests_job, jobs.PLAN_REQUESTS_JOB_SQL),
 ]
 
 
