@@ -98,6 +98,75 @@ def expand_date_grid(spark: SparkSession, data_dir: str, horizon: int = rd.HORIZ
     return rd.expand_date_grid(_t(spark, data_dir, "search_requests"), horizon)
 
 
+# Date repair followed step by step: a recursive walk over each request's steps.
+REPAIRED_STEPS_SQL = f"""
+WITH RECURSIVE firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id, step ORDER BY seq) AS rn FROM quotes) t
+  WHERE rn = 1
+),
+p AS (
+  SELECT request_id, step, nav_ok, sample_date,
+         row_number() OVER (PARTITION BY request_id ORDER BY step) AS pos,
+         {_date_sql('dept_date_raw')} AS d, {_date_sql('return_date_raw')} AS rt
+  FROM firsts
+),
+walk AS (
+  SELECT request_id, pos, step, nav_ok, sample_date,
+         CASE WHEN d IS NOT NULL AND rt IS NOT NULL THEN d ELSE sample_date END AS dept_date,
+         CASE WHEN d IS NOT NULL AND rt IS NOT NULL THEN rt ELSE sample_date END AS return_date,
+         d IS NOT NULL AND rt IS NOT NULL AS date_ok
+  FROM p WHERE pos = 1
+  UNION ALL
+  SELECT p.request_id, p.pos, p.step, p.nav_ok, p.sample_date,
+         CASE WHEN p.d IS NOT NULL AND p.rt IS NOT NULL AND p.d <> w.dept_date THEN p.d
+              ELSE CAST(w.dept_date - 1 AS DATE) END,
+         CASE WHEN p.d IS NOT NULL AND p.rt IS NOT NULL AND p.d <> w.dept_date THEN p.rt
+              ELSE CAST(w.dept_date - 1 AS DATE) END,
+         p.d IS NOT NULL AND p.rt IS NOT NULL AND p.d <> w.dept_date
+  FROM walk w JOIN p ON p.request_id = w.request_id AND p.pos = w.pos + 1
+)"""
+
+REPAIR_DEPARTURE_DATES_SQL = REPAIRED_STEPS_SQL + """
+SELECT request_id, step, dept_date, return_date, date_ok FROM walk
+"""
+
+CUTOFF_AT_TODAY_SQL = REPAIRED_STEPS_SQL + """,
+stops AS (
+  SELECT request_id, min(CASE WHEN NOT nav_ok AND dept_date = sample_date THEN step END) AS stop_step
+  FROM walk GROUP BY request_id
+)
+SELECT s.request_id, CAST(s.stop_step AS INTEGER) AS stop_step,
+       count(CASE WHEN w.nav_ok AND (s.stop_step IS NULL OR w.step < s.stop_step) THEN 1 END) AS kept_steps
+FROM stops s JOIN walk w ON w.request_id = s.request_id
+GROUP BY s.request_id, s.stop_step
+"""
+
+DISTINCT_DATES_PER_REQUEST_SQL = REPAIRED_STEPS_SQL + """
+SELECT request_id, dept_date, CAST(min(step) AS INTEGER) AS first_step, count(*) AS readings
+FROM walk WHERE nav_ok GROUP BY request_id, dept_date
+"""
+
+CUTOFF_AFTER_FAILURES_SQL = """
+WITH firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id, step ORDER BY seq) AS rn FROM quotes) t
+  WHERE rn = 1
+),
+runs AS (
+  SELECT request_id, step, nav_ok,
+         sum(CASE WHEN nav_ok THEN 0 ELSE 1 END) OVER (PARTITION BY request_id ORDER BY step
+                                                       ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS failed_run
+  FROM firsts
+),
+stops AS (
+  SELECT request_id, min(CASE WHEN failed_run = 3 THEN step END) AS stop_step FROM runs GROUP BY request_id
+)
+SELECT s.request_id, CAST(s.stop_step AS INTEGER) AS stop_step,
+       count(CASE WHEN r.nav_ok AND (s.stop_step IS NULL OR r.step < s.stop_step) THEN 1 END) AS kept_steps
+FROM stops s JOIN runs r ON r.request_id = s.request_id
+GROUP BY s.request_id, s.stop_step
+"""
+
+
 def repair_departure_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading step with a repaired departure and return date."""
     return rd.repair_departure_dates(_t(spark, data_dir, "quotes"))

@@ -24,6 +24,10 @@ SQL_CASES = [
     ("expand_date_grid", lp.expand_date_grid, lp.EXPAND_DATE_GRID_SQL),
     ("split_rejects", lp.split_rejects, lp.SPLIT_REJECTS_SQL),
     ("run_status_summary", lp.run_status_summary, lp.RUN_STATUS_SUMMARY_SQL),
+    ("repair_departure_dates", lp.repair_departure_dates, lp.REPAIR_DEPARTURE_DATES_SQL),
+    ("cutoff_at_today", lp.cutoff_at_today, lp.CUTOFF_AT_TODAY_SQL),
+    ("cutoff_after_failures", lp.cutoff_after_failures, lp.CUTOFF_AFTER_FAILURES_SQL),
+    ("distinct_dates_per_request", lp.distinct_dates_per_request, lp.DISTINCT_DATES_PER_REQUEST_SQL),
 ]
 
 
