@@ -25,6 +25,7 @@ from fareflow.operators import planning as pn
 from fareflow.operators import readings as rd
 from fareflow.operators import series as so
 from fareflow.operators import zones as zo
+from fareflow.plans import loading as loading_sql
 from fareflow.plans.reports import busiest_airline
 from fareflow.plans.worklist_sql import PLANNING_WORKLIST_SQL, token_url_sql
 from fareflow.plans.zones import busiest_zone_airline
@@ -223,6 +224,9 @@ def layered_fact(spark: SparkSession, data_dir: str, run_dir: str) -> FactTable:
     return FactTable(spark, append_path=f"{run_dir}/flight_availability", read_paths=[table_path(data_dir, "flight_availability")])
 
 
+INGEST_QUOTES_JOB_SQL = loading_sql.INGEST_QUOTES_JOB_SQL
+
+
 def ingest_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the quote readings into the fare fact; returns the appended rows."""
     run = run_folder(spark, "ingest-quotes")

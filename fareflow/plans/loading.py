@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators import ingest as ig
 from fareflow.operators import readings as rd
-from fareflow.plans.jobs import request_insights_job
+from fareflow.schemas import FACT_COLUMNS, LOADER_FIXED_VALUES
 from fareflow.session import run_folder
-from fareflow.sources.files import materialise
+from fareflow.sources.files import materialise, write_parquet
 from fareflow.sources.tables import read_dimensions, read_table
 
 
@@ -105,19 +105,19 @@ WITH RECURSIVE firsts AS (
   WHERE rn = 1
 ),
 p AS (
-  SELECT request_id, step, nav_ok, sample_date,
+  SELECT request_id, step, seq, nav_ok, sample_date, first_label, second_label,
          row_number() OVER (PARTITION BY request_id ORDER BY step) AS pos,
          {_date_sql('dept_date_raw')} AS d, {_date_sql('return_date_raw')} AS rt
   FROM firsts
 ),
 walk AS (
-  SELECT request_id, pos, step, nav_ok, sample_date,
+  SELECT request_id, pos, step, seq, nav_ok, sample_date, first_label, second_label,
          CASE WHEN d IS NOT NULL AND rt IS NOT NULL THEN d ELSE sample_date END AS dept_date,
          CASE WHEN d IS NOT NULL AND rt IS NOT NULL THEN rt ELSE sample_date END AS return_date,
          d IS NOT NULL AND rt IS NOT NULL AS date_ok
   FROM p WHERE pos = 1
   UNION ALL
-  SELECT p.request_id, p.pos, p.step, p.nav_ok, p.sample_date,
+  SELECT p.request_id, p.pos, p.step, p.seq, p.nav_ok, p.sample_date, p.first_label, p.second_label,
          CASE WHEN p.d IS NOT NULL AND p.rt IS NOT NULL AND p.d <> w.dept_date THEN p.d
               ELSE CAST(w.dept_date - 1 AS DATE) END,
          CASE WHEN p.d IS NOT NULL AND p.rt IS NOT NULL AND p.d <> w.dept_date THEN p.rt
@@ -167,6 +167,177 @@ GROUP BY s.request_id, s.stop_step
 """
 
 
+# The whole normalisation: the walk, both cutoffs, lookups, first reading of each date.
+CANDIDATES_SQL = REPAIRED_STEPS_SQL + f""",
+runs AS (
+  SELECT request_id, step,
+         sum(CASE WHEN nav_ok THEN 0 ELSE 1 END) OVER (PARTITION BY request_id ORDER BY step
+                                                       ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS failed_run
+  FROM walk
+),
+stops AS (
+  SELECT w.request_id,
+         least(min(CASE WHEN NOT w.nav_ok AND w.dept_date = w.sample_date THEN w.step END),
+               min(CASE WHEN r.failed_run = 3 THEN r.step END)) AS stop_step
+  FROM walk w JOIN runs r ON r.request_id = w.request_id AND r.step = w.step
+  GROUP BY w.request_id
+),
+req AS (
+  SELECT request_id, min(airline_id) AS airline_id, min(depart) AS depart, min(arrive) AS arrive,
+         min(cabin) AS cabin
+  FROM quotes GROUP BY request_id
+),
+ap AS (SELECT code, min(id) AS id FROM airports GROUP BY code),
+cb AS (SELECT name, min(id) AS id FROM cabins GROUP BY name),
+zn AS (SELECT airline_id, depart_airport_set, arrive_airport_set, min(zone_id) AS zone_id
+       FROM zone_airports GROUP BY 1, 2, 3),
+accepted AS (
+  SELECT r.request_id, r.airline_id, r.cabin, a.name AS airline_name, d.id AS dept_arpt_id, v.id AS arrv_arpt_id,
+         c.id AS cabin_id, z.zone_id, (SELECT min(id) FROM currencies WHERE code = 'USD') AS currency_id
+  FROM req r
+  JOIN airlines a ON a.id = r.airline_id
+  JOIN ap d ON d.code = r.depart
+  JOIN ap v ON v.code = r.arrive
+  JOIN cb c ON c.name = r.cabin
+  LEFT JOIN zn z ON z.airline_id = r.airline_id AND z.depart_airport_set = r.depart
+                AND z.arrive_airport_set = r.arrive
+  WHERE EXISTS (SELECT 1 FROM currencies WHERE code = 'USD')
+),
+kept AS (
+  SELECT w.*, row_number() OVER (PARTITION BY w.request_id, w.dept_date ORDER BY w.step) AS nth
+  FROM walk w JOIN stops s ON s.request_id = w.request_id
+  WHERE w.nav_ok AND (s.stop_step IS NULL OR w.step < s.stop_step)
+),
+priced AS (
+  SELECT *, {_fare_sql('first_label')} AS fa, {_fare_sql('second_label')} AS fb FROM kept
+  WHERE nth = 1 AND dept_date <> DATE '1900-01-01'
+),
+candidates AS (
+  SELECT k.request_id, CAST(k.step AS INTEGER) AS step, k.seq, a.airline_id, a.dept_arpt_id, a.arrv_arpt_id,
+         a.cabin_id, a.currency_id, a.zone_id, a.cabin, a.airline_name, k.sample_date, k.dept_date,
+         k.return_date,
+         CAST(CASE WHEN fa IS NOT NULL AND fb IS NOT NULL THEN least(fa, fb) ELSE 0 END AS BIGINT) AS fare,
+         fa IS NOT NULL AND fb IS NOT NULL AS price_ok, k.date_ok
+  FROM priced k JOIN accepted a ON a.request_id = k.request_id
+)"""
+
+NORMALISE_QUOTES_JOB_SQL = CANDIDATES_SQL + """
+SELECT * FROM candidates
+"""
+
+WINNERS_SQL = CANDIDATES_SQL + """,
+winners AS (
+  SELECT * EXCLUDE (nth) FROM (
+    SELECT *, row_number() OVER (PARTITION BY dept_date, dept_arpt_id, arrv_arpt_id, cabin_id ORDER BY seq) AS nth
+    FROM candidates) t
+  WHERE nth = 1
+),
+inserted AS (
+  SELECT * FROM winners w
+  WHERE NOT EXISTS (
+    SELECT 1 FROM flight_availability f
+    WHERE f.dept_datetime = CAST(w.dept_date AS TIMESTAMP) AND f.dept_arpt_id = w.dept_arpt_id
+      AND f.arrv_arpt_id = w.arrv_arpt_id AND f.cabin_id = w.cabin_id)
+)"""
+
+FIRST_WRITE_WINS_SQL = WINNERS_SQL + """
+SELECT * FROM winners
+"""
+
+INSERT_IF_ABSENT_SQL = WINNERS_SQL + """
+SELECT * FROM inserted
+"""
+
+ASSIGN_FARE_IDS_SQL = WINNERS_SQL + """
+SELECT request_id, step,
+       CAST((SELECT coalesce(max(id), 0) FROM flight_availability)
+            + row_number() OVER (ORDER BY request_id, step) AS BIGINT) AS id
+FROM inserted
+"""
+
+COUNT_EXISTING_KEYS_SQL = CANDIDATES_SQL + """
+SELECT c.request_id, c.step, count(f.dept_datetime) AS existing
+FROM candidates c LEFT JOIN flight_availability f
+  ON f.dept_datetime = CAST(c.dept_date AS TIMESTAMP) AND f.dept_arpt_id = c.dept_arpt_id
+ AND f.arrv_arpt_id = c.arrv_arpt_id AND f.cabin_id = c.cabin_id
+GROUP BY c.request_id, c.step
+"""
+
+INSERTED_ROWS_PER_ROUTE_SQL = WINNERS_SQL + """
+SELECT r.request_id, r.depart, r.arrive, count(i.request_id) AS rows_inserted
+FROM req r LEFT JOIN inserted i ON i.request_id = r.request_id
+GROUP BY r.request_id, r.depart, r.arrive
+"""
+
+REQUEST_STEP_OUTCOMES_SQL = CANDIDATES_SQL + """,
+per_req AS (
+  SELECT w.request_id, count(*) AS steps, count(CASE WHEN NOT w.nav_ok THEN 1 END) AS failed_steps,
+         min(CASE WHEN NOT w.nav_ok AND w.dept_date = w.sample_date THEN w.step END) AS stop_today,
+         min(CASE WHEN r.failed_run = 3 THEN r.step END) AS stop_fail
+  FROM walk w JOIN runs r ON r.request_id = w.request_id AND r.step = w.step
+  GROUP BY w.request_id
+),
+kept_rows AS (
+  SELECT request_id, count(*) AS rows_kept, count(CASE WHEN NOT price_ok THEN 1 END) AS price_failures,
+         count(CASE WHEN NOT date_ok THEN 1 END) AS date_fallbacks
+  FROM candidates GROUP BY request_id
+)
+SELECT p.request_id, p.steps, p.failed_steps, coalesce(k.rows_kept, 0) AS rows_kept,
+       coalesce(k.price_failures, 0) AS price_failures, coalesce(k.date_fallbacks, 0) AS date_fallbacks,
+       CASE WHEN p.request_id NOT IN (SELECT request_id FROM accepted) THEN 'rejected'
+            WHEN p.stop_today IS NOT NULL AND (p.stop_fail IS NULL OR p.stop_fail > p.stop_today) THEN 'today'
+            WHEN p.stop_fail IS NOT NULL THEN 'failures'
+            ELSE 'end' END AS stop_reason
+FROM per_req p LEFT JOIN kept_rows k ON k.request_id = p.request_id
+"""
+
+
+def _fact_select_sql(id_expr: str) -> str:
+    """DuckDB select list of the 46 fact columns built from candidate rows."""
+    mapped = {
+        "id": id_expr,
+        "airline_id": "airline_id",
+        "dept_arpt_id": "dept_arpt_id",
+        "arrv_arpt_id": "arrv_arpt_id",
+        "sample_datetime": "CAST(sample_date AS TIMESTAMP)",
+        "search_by_cabin_class": "cabin",
+        "dept_datetime": "CAST(dept_date AS TIMESTAMP)",
+        "arrv_datetime": "CAST(return_date AS TIMESTAMP)",
+        "fare": "fare",
+        "operating_airline1": "airline_name",
+        "airline_name": "airline_name",
+        "currency_id": "currency_id",
+        "zone_id": "zone_id",
+        "cabin_id": "cabin_id",
+    }
+    sql_types = {"bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
+    cols = []
+    for name, typ in FACT_COLUMNS:
+        if name in mapped:
+            expr = mapped[name]
+        else:
+            v = LOADER_FIXED_VALUES[name]
+            expr = "NULL" if v is None else (f"'{v}'" if isinstance(v, str) else str(v))
+        cols.append(f"CAST({expr} AS {sql_types[typ.simpleString()]}) AS {name}")
+    return ",\n       ".join(cols)
+
+
+BUILD_FARE_ROWS_SQL = CANDIDATES_SQL + f"""
+SELECT {_fact_select_sql("NULL")}
+FROM candidates
+"""
+
+INGEST_QUOTES_JOB_SQL = WINNERS_SQL + f""",
+numbered AS (
+  SELECT *, (SELECT coalesce(max(id), 0) FROM flight_availability)
+            + row_number() OVER (ORDER BY request_id, step) AS new_id
+  FROM inserted
+)
+SELECT {_fact_select_sql("new_id")}
+FROM numbered
+"""
+
+
 def repair_departure_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading step with a repaired departure and return date."""
     return rd.repair_departure_dates(_t(spark, data_dir, "quotes"))
@@ -292,5 +463,7 @@ def request_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     Written as one insights row per request (periods kept as a list) under a
     new run folder, and read back.
     """
+    _, _, candidates, resolved = _normalised(spark, data_dir)
     out = f"{run_folder(spark, 'request-insights')}/request_insights"
-    return request_insights_job(spark, _t(spark, data_dir, "quotes"), read_dimensions(spark, data_dir), out)
+    write_parquet(ig.request_insights(candidates, resolved), out)
+    return spark.read.parquet(out)

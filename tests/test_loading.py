@@ -28,6 +28,14 @@ SQL_CASES = [
     ("cutoff_at_today", lp.cutoff_at_today, lp.CUTOFF_AT_TODAY_SQL),
     ("cutoff_after_failures", lp.cutoff_after_failures, lp.CUTOFF_AFTER_FAILURES_SQL),
     ("distinct_dates_per_request", lp.distinct_dates_per_request, lp.DISTINCT_DATES_PER_REQUEST_SQL),
+    ("normalise_quotes_job", lp.normalise_quotes_job, lp.NORMALISE_QUOTES_JOB_SQL),
+    ("first_write_wins", lp.first_write_wins, lp.FIRST_WRITE_WINS_SQL),
+    ("insert_if_absent", lp.insert_if_absent, lp.INSERT_IF_ABSENT_SQL),
+    ("assign_fare_ids", lp.assign_fare_ids, lp.ASSIGN_FARE_IDS_SQL),
+    ("count_existing_keys", lp.count_existing_keys, lp.COUNT_EXISTING_KEYS_SQL),
+    ("inserted_rows_per_route", lp.inserted_rows_per_route, lp.INSERTED_ROWS_PER_ROUTE_SQL),
+    ("request_step_outcomes", lp.request_step_outcomes, lp.REQUEST_STEP_OUTCOMES_SQL),
+    ("build_fare_rows", lp.build_fare_rows, lp.BUILD_FARE_ROWS_SQL),
 ]
 
 

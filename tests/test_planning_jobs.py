@@ -27,6 +27,7 @@ CASES = [
     ("rewrite_cabin_token", pp.rewrite_cabin_token, pp.REWRITE_CABIN_TOKEN_SQL),
     ("build_search_requests", pp.build_search_requests, pp.BUILD_SEARCH_REQUESTS_SQL),
     ("plan_requests_job", jobs.plan_requests_job, jobs.PLAN_REQUESTS_JOB_SQL),
+    ("ingest_quotes_job", jobs.ingest_quotes_job, jobs.INGEST_QUOTES_JOB_SQL),
 ]
 
 
