@@ -96,6 +96,11 @@ def plan_requests(
     return plan
 
 
+STAGE_ROUTES_CSV_SQL = PLANNING_WORKLIST_SQL + """
+SELECT depart_airport_set AS origin, arrive_airport_set AS destination FROM worklist
+"""
+
+
 def stage_routes_csv(spark: SparkSession, data_dir: str, airline_id: int | None = None) -> DataFrame:
     """Stage one airline's work list as origin,destination CSV and read it back."""
     za = read_table(spark, data_dir, "zone_airports")
@@ -256,6 +261,22 @@ def fare_report(spark: SparkSession, fact: DataFrame, airline_id: int, out_path:
     return report
 
 
+FARE_REPORT_JOB_SQL = """
+WITH top AS (
+  SELECT airline_id FROM flight_availability WHERE airline_id IS NOT NULL
+  GROUP BY airline_id ORDER BY count(*) DESC, airline_id LIMIT 1
+)
+SELECT airline_id, dept_arpt_id, arrv_arpt_id, cabin_id,
+       CAST(CAST(100 * (s // n) + (200 * (s % n) + n) // (2 * n) AS DECIMAL(20,0)) / 100
+            AS DECIMAL(12,2)) AS avg_fare
+FROM (SELECT airline_id, dept_arpt_id, arrv_arpt_id, cabin_id,
+             CAST(sum(fare) AS BIGINT) AS s, count(fare) AS n
+      FROM flight_availability
+      WHERE fare > 50 AND fare < 18000 AND airline_id = (SELECT airline_id FROM top)
+      GROUP BY 1, 2, 3, 4) t
+"""
+
+
 def fare_report_job(spark: SparkSession, data_dir: str, airline_id: int | None = None) -> DataFrame:
     """Average fare per route and cabin for one airline (default: the busiest)."""
     fact = read_table(spark, data_dir, "flight_availability")
@@ -284,6 +305,9 @@ def request_insights_job(spark: SparkSession, readings: DataFrame, dims: Dimensi
     return spark.read.parquet(out_path)
 
 
+SINK_FARES_FILE_SQL = "SELECT *, '20260701_000000' AS run_stamp FROM flight_availability"
+
+
 def sink_fares_file(spark: SparkSession, data_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Export the fact with all 46 columns under a folder stamped with the run time."""
     fact = read_table(spark, data_dir, "flight_availability")

@@ -457,6 +457,34 @@ def request_step_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.request_step_outcomes(steps, candidates, resolved)
 
 
+REQUEST_INSIGHTS_SQL = CANDIDATES_SQL + """,
+priced_rows AS (SELECT request_id, dept_date, fare FROM candidates WHERE fare > 0),
+flagged AS (
+  SELECT *, 5 * fare * count(*) OVER (PARTITION BY request_id) > 6 * sum(fare) OVER (PARTITION BY request_id)
+            AS is_blackout,
+         row_number() OVER (PARTITION BY request_id ORDER BY dept_date) AS rn_all
+  FROM priced_rows
+),
+islands AS (
+  SELECT *, rn_all - row_number() OVER (PARTITION BY request_id ORDER BY dept_date) AS grp
+  FROM flagged WHERE is_blackout
+),
+periods AS (
+  SELECT request_id, list({'start_date': s, 'end_date': e} ORDER BY s) AS blackout_periods
+  FROM (SELECT request_id, min(dept_date) AS s, max(dept_date) AS e FROM islands GROUP BY request_id, grp) t
+  GROUP BY request_id
+),
+stats AS (
+  SELECT request_id, max(CASE WHEN is_blackout THEN fare END) AS peak_price,
+         avg(CASE WHEN NOT is_blackout THEN fare END) AS avg_price_excluding_blackout
+  FROM flagged GROUP BY request_id
+)
+SELECT s.request_id, r.depart, r.arrive, coalesce(p.blackout_periods, []) AS blackout_periods,
+       s.peak_price, s.avg_price_excluding_blackout
+FROM stats s JOIN req r ON r.request_id = s.request_id LEFT JOIN periods p ON p.request_id = s.request_id
+"""
+
+
 def request_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blackout periods, peak and typical fare within each request's readings.
 

@@ -36,6 +36,7 @@ SQL_CASES = [
     ("inserted_rows_per_route", lp.inserted_rows_per_route, lp.INSERTED_ROWS_PER_ROUTE_SQL),
     ("request_step_outcomes", lp.request_step_outcomes, lp.REQUEST_STEP_OUTCOMES_SQL),
     ("build_fare_rows", lp.build_fare_rows, lp.BUILD_FARE_ROWS_SQL),
+    ("request_insights", lp.request_insights, lp.REQUEST_INSIGHTS_SQL),
 ]
 
 

@@ -28,6 +28,9 @@ CASES = [
     ("build_search_requests", pp.build_search_requests, pp.BUILD_SEARCH_REQUESTS_SQL),
     ("plan_requests_job", jobs.plan_requests_job, jobs.PLAN_REQUESTS_JOB_SQL),
     ("ingest_quotes_job", jobs.ingest_quotes_job, jobs.INGEST_QUOTES_JOB_SQL),
+    ("stage_routes_csv", jobs.stage_routes_csv, jobs.STAGE_ROUTES_CSV_SQL),
+    ("fare_report_job", jobs.fare_report_job, jobs.FARE_REPORT_JOB_SQL),
+    ("sink_fares_file", jobs.sink_fares_file, jobs.SINK_FARES_FILE_SQL),
 ]
 
 
