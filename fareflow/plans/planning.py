@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fareflow.functions.pages import DATE_CLASS, HIDDEN, PRICE_CLASS, START_TAG
 from fareflow.functions.urls import DEFAULT_BASE_URL
 from fareflow.operators import pages as pg
 from fareflow.operators import planning as pn
@@ -76,6 +79,44 @@ def build_search_requests(
     return pn.build_search_requests(worklist, depart_day, return_day, carrier, cabin, base_url)
 
 
+def _attr_sql(tag: str, name: str) -> str:
+    p = (r"(?i)\s" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))""").replace("'", "''")
+    return (
+        f"CASE WHEN regexp_matches({tag}, '{p}') THEN regexp_extract({tag}, '{p}', 1) || "
+        f"regexp_extract({tag}, '{p}', 2) || regexp_extract({tag}, '{p}', 3) END"
+    )
+
+
+def _class_sql(token: str) -> str:
+    t = re.escape(token)
+    p = (
+        r"(?i)\sclass\s*=\s*(?:\"(?:[^\"]*\s)?" + t + r"(?:\s[^\"]*)?\""
+        r"|'(?:[^']*\s)?" + t + r"(?:\s[^']*)?'"
+        r"|" + t + r"(?:[\s/>]))"
+    )
+    return p.replace("'", "''")
+
+
+EXTRACT_PAGE_FIELDS_SQL = f"""
+WITH t AS (
+  SELECT seq, request_id, step, reading,
+         regexp_extract_all(regexp_replace(html, '{HIDDEN.replace("'", "''")}', ' ', 'g'),
+                            '{START_TAG.replace("'", "''")}') AS tags
+  FROM quote_pages
+),
+c AS (
+  SELECT *, list_filter(tags, lambda x: regexp_matches(x, '{_class_sql(DATE_CLASS)}')) AS dates,
+            list_filter(tags, lambda x: regexp_matches(x, '{_class_sql(PRICE_CLASS)}')) AS prices
+  FROM t
+)
+SELECT seq, request_id, step, reading,
+       nullif(trim({_attr_sql("dates[1]", "data-value")}), '') AS dept_date_raw,
+       nullif(trim({_attr_sql("dates[2]", "data-value")}), '') AS return_date_raw,
+       {_attr_sql("prices[1]", "aria-label")} AS label
+FROM c
+"""
+
+
 def extract_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure text, return text and price label of each stored search page."""
     return pg.extract_page_fields(read_table(spark, data_dir, "quote_pages"))

@@ -31,6 +31,7 @@ CASES = [
     ("stage_routes_csv", jobs.stage_routes_csv, jobs.STAGE_ROUTES_CSV_SQL),
     ("fare_report_job", jobs.fare_report_job, jobs.FARE_REPORT_JOB_SQL),
     ("sink_fares_file", jobs.sink_fares_file, jobs.SINK_FARES_FILE_SQL),
+    ("extract_page_fields", pp.extract_page_fields, pp.EXTRACT_PAGE_FIELDS_SQL),
 ]
 
 
