@@ -239,6 +239,42 @@ def ingest_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_readings(spark, readings, read_dimensions(spark, data_dir), layered_fact(spark, data_dir, run), run).appended
 
 
+def _pages_load_sql() -> str:
+    """The load SQL run on readings built from page snapshots instead of quotes."""
+    from fareflow.plans.planning import PAGE_FIELDS_CTES
+
+    readings = PAGE_FIELDS_CTES + """,
+snap AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id, step, reading ORDER BY seq) AS k
+                 FROM page_fields) t WHERE k = 1
+),
+page_steps AS (
+  SELECT coalesce(r1.request_id, r2.request_id) AS request_id, coalesce(r1.step, r2.step) AS step,
+         least(r1.seq, r2.seq) AS seq,
+         CASE WHEN r1.seq IS NOT NULL THEN r1.dept_date_raw ELSE r2.dept_date_raw END AS dept_date_raw,
+         CASE WHEN r1.seq IS NOT NULL THEN r1.return_date_raw ELSE r2.return_date_raw END AS return_date_raw,
+         r1.label AS first_label, r2.label AS second_label
+  FROM (SELECT * FROM snap WHERE reading = 1) r1
+  FULL OUTER JOIN (SELECT * FROM snap WHERE reading = 2) r2
+    ON r1.request_id = r2.request_id AND r1.step = r2.step
+),
+page_readings AS (
+  SELECT s.seq, s.request_id, s.step, true AS nav_ok, r.airline_id, r.depart, r.arrive, r.cabin,
+         r.sample_date, s.dept_date_raw, s.return_date_raw, s.first_label, s.second_label
+  FROM page_steps s
+  JOIN (SELECT DISTINCT request_id, airline_id, depart, arrive, cabin, sample_date FROM search_requests) r
+    ON r.request_id = s.request_id
+),"""
+    load = loading_sql.INGEST_QUOTES_JOB_SQL.lstrip()
+    prefix = "WITH RECURSIVE "
+    assert load.startswith(prefix)
+    # The same load, reading the page readings where it read the quotes table.
+    return prefix + readings + "\n" + load[len(prefix):].replace("FROM quotes", "FROM page_readings")
+
+
+INGEST_PAGES_JOB_SQL = _pages_load_sql()
+
+
 def ingest_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load readings extracted from stored search pages; returns the appended rows."""
     run = run_folder(spark, "ingest-pages")

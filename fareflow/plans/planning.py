@@ -97,24 +97,27 @@ def _class_sql(token: str) -> str:
     return p.replace("'", "''")
 
 
-EXTRACT_PAGE_FIELDS_SQL = f"""
-WITH t AS (
+# The page field extraction as CTEs ending in ``page_fields``, reused by the page load.
+PAGE_FIELDS_CTES = f"""page_tags AS (
   SELECT seq, request_id, step, reading,
          regexp_extract_all(regexp_replace(html, '{HIDDEN.replace("'", "''")}', ' ', 'g'),
                             '{START_TAG.replace("'", "''")}') AS tags
   FROM quote_pages
 ),
-c AS (
+page_classes AS (
   SELECT *, list_filter(tags, lambda x: regexp_matches(x, '{_class_sql(DATE_CLASS)}')) AS dates,
             list_filter(tags, lambda x: regexp_matches(x, '{_class_sql(PRICE_CLASS)}')) AS prices
-  FROM t
-)
-SELECT seq, request_id, step, reading,
-       nullif(trim({_attr_sql("dates[1]", "data-value")}), '') AS dept_date_raw,
-       nullif(trim({_attr_sql("dates[2]", "data-value")}), '') AS return_date_raw,
-       {_attr_sql("prices[1]", "aria-label")} AS label
-FROM c
-"""
+  FROM page_tags
+),
+page_fields AS (
+  SELECT seq, request_id, step, reading,
+         nullif(trim({_attr_sql("dates[1]", "data-value")}), '') AS dept_date_raw,
+         nullif(trim({_attr_sql("dates[2]", "data-value")}), '') AS return_date_raw,
+         {_attr_sql("prices[1]", "aria-label")} AS label
+  FROM page_classes
+)"""
+
+EXTRACT_PAGE_FIELDS_SQL = "WITH " + PAGE_FIELDS_CTES + "\nSELECT * FROM page_fields\n"
 
 
 def extract_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:

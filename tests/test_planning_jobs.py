@@ -32,6 +32,7 @@ CASES = [
     ("fare_report_job", jobs.fare_report_job, jobs.FARE_REPORT_JOB_SQL),
     ("sink_fares_file", jobs.sink_fares_file, jobs.SINK_FARES_FILE_SQL),
     ("extract_page_fields", pp.extract_page_fields, pp.EXTRACT_PAGE_FIELDS_SQL),
+    ("ingest_pages_job", jobs.ingest_pages_job, jobs.INGEST_PAGES_JOB_SQL),
 ]
 
 
