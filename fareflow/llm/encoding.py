@@ -40,7 +40,9 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
-def text_groups(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def text_groups(
+    batches: Iterator[pa.RecordBatch], text: str, size: int = GROUP_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Slices of the batches with their texts (null as empty), of bounded size or one row."""
     for batch in batches:
         texts = pc.fill_null(batch.column(text).cast(pa.large_string()), "")
@@ -48,7 +50,7 @@ def text_groups(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[
         at = 0
         while at < len(texts):
             base = ends[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(ends, base + GROUP_BYTES, side="right")))
+            end = max(at + 1, int(np.searchsorted(ends, base + size, side="right")))
             yield batch.slice(at, end - at), texts.slice(at, end - at)
             at = end
 

@@ -34,7 +34,7 @@ def signatures(units: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFr
     schema = schema.add("bands", ArrayType(LongType()))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in encoding.text_groups(batches, "text"):
+        for batch, texts in encoding.text_groups(batches, "text", encoding.GROUP_BYTES // 4):
             sets = shingles.shingle_sets(texts)
             filled = [s for s in sets if len(s)]
             keys = shingles.band_keys(shingles.circulant_signatures(filled, bands * rows), rows)
@@ -56,7 +56,7 @@ def shingle_table(units: DataFrame) -> DataFrame:
     """For each (id, text): id and shingles, the sorted 64-bit hashes of its set as bytes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in encoding.text_groups(batches, "text"):
+        for batch, texts in encoding.text_groups(batches, "text", encoding.GROUP_BYTES // 4):
             sets = [s.tobytes() for s in shingles.shingle_sets(texts)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 

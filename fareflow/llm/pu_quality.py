@@ -144,7 +144,7 @@ def with_features(docs: DataFrame) -> DataFrame:
     kept = [c for c in docs.columns if c != "text"]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in encoding.text_groups(batches, "text"):
+        for batch, texts in encoding.text_groups(batches, "text", encoding.GROUP_BYTES // 4):
             features = text_features(texts)
             ends = pa.array(np.arange(len(features) + 1, dtype=np.int32) * features.shape[1])
             lists = pa.ListArray.from_arrays(ends, pa.array(features.reshape(-1)))
@@ -182,7 +182,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("text", "score")]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in encoding.text_groups(batches, "text"):
+        for batch, texts in encoding.text_groups(batches, "text", encoding.GROUP_BYTES // 4):
             scores = pa.array(model.score(text_features(texts)), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [scores], [*kept, "score"])
 

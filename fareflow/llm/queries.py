@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import lexicon, minhash, mixing, paragraphs, pu_quality, quality_rules, token_counts, token_files, vectors
+from fareflow.llm import lexicon, minhash, mixing, paragraphs, pu_quality, quality_rules, substrings, token_counts, token_files, vectors
 from fareflow.llm.common import read_documents
 from fareflow.llm.encoding import tokenizer_path
 from fareflow.session import run_folder
@@ -106,3 +106,9 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return pu_quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier."""
+    left = substrings.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

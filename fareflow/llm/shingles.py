@@ -46,7 +46,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     end[-1] = inside[-1]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end)
     # A word's hash is the polynomial of its bytes, from one running sum over
-    # the buffer; positions start anew every 2**16 bytes to keep powers in a table.
+    # the buffer, shifted back by the word's position.
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_PRIME, len(data)))])
     hashes = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts]
     return mix64(hashes ^ (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
