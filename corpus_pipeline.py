@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm import lexicon, minhash, mixing, paragraphs, quality_rules
-from fareflow.llm.common import read_documents, stored
+from fareflow.llm.common import broadcast_if_small, read_documents, stored
 from fareflow.llm.queries import BYTE_BPE, definition_of
 
 
@@ -28,10 +28,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Of rows that share a doc_id one stays. Rows without a doc_id all stay,
     since a group can't name them.
     """
-    found = minhash.near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"))
-    kept = found.where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    found = stored(minhash.near_duplicates(docs.select(F.col("doc_id").alias("id"), "text")), "components")
+    rows = found.where("id is not null").groupBy(F.col("id").alias("doc_id")).agg(
+        F.count("*").alias("n"), F.max(F.col("id") == F.col("component_id")).alias("kept")
+    )
+    gone = broadcast_if_small(stored(rows.where("n > 1 or not kept"), "not_single"))
+    repeated = gone.where("kept").select("doc_id")
+    single = docs.join(gone, "doc_id", "left_anti")
+    return single.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def drop_repeated_paragraphs(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +46,7 @@ def drop_repeated_paragraphs(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents, some of them twice, so that sources reach their target weights."""
-    return mixing.take_copies(docs, stored(mixing.copies_to_take(docs), "mix"))
+    return mixing.take_copies(docs, mixing.copies_to_take(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

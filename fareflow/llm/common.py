@@ -63,3 +63,16 @@ def numbered(df: DataFrame, order: list[str], column: str, weight: str | None =
         .withColumn(column, (F.col("_before") + F.col("_inside")).cast("long"))
         .drop("_part", "_before", "_inside")
     )
+
+
+# A table of up to this many short rows takes some tens of MB on an executor.
+BROADCAST_ROWS = 300_000
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Hint a stored table of short rows for broadcasting if it has few rows.
+
+    Joined with whole texts, a small table so saves shuffling the texts; a
+    large one is returned as it is and joined by a shuffle.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are encoded in groups of about this many bytes, however long a batch is.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
 
 _MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
 _MARK[list(b".,;:!?")] = True
@@ -101,7 +101,7 @@ def joined(lists: pa.Array, codes: np.ndarray, starts: np.ndarray) -> tuple[np.n
 class CachedEncoder:
     """Encodes texts with a tokenizer and remembers the ids of recent words."""
 
-    def __init__(self, definition: str, remember: int = 1_000_000):
+    def __init__(self, definition: str, remember: int = 500_000):
         self.tokenizer = load_tokenizer(definition)
         self.remember = remember
         self.words = pa.array([], pa.large_string())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from fareflow.llm import encoding, shingles
-from fareflow.llm.common import stored
+from fareflow.llm.common import broadcast_if_small, stored
 from fareflow.llm.components import connected_components
 
 PERCENT = 75
@@ -34,7 +34,7 @@ def signatures(units: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFr
     schema = schema.add("bands", ArrayType(LongType()))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in encoding.text_groups(batches, "text", encoding.GROUP_BYTES // 4):
+        for batch, texts in encoding.text_groups(batches, "text"):
             sets = shingles.shingle_sets(texts)
             filled = [s for s in sets if len(s)]
             keys = shingles.band_keys(shingles.circulant_signatures(filled, bands * rows), rows)
@@ -56,7 +56,7 @@ def shingle_table(units: DataFrame) -> DataFrame:
     """For each (id, text): id and shingles, the sorted 64-bit hashes of its set as bytes."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in encoding.text_groups(batches, "text", encoding.GROUP_BYTES // 4):
+        for batch, texts in encoding.text_groups(batches, "text"):
             sets = [s.tobytes() for s in shingles.shingle_sets(texts)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
@@ -142,7 +142,7 @@ def similar_links(
         "leader", F.col("leader").alias("id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "blocks"
     )
     members = members.withColumn("is_leader", F.lit(False)).union(heads.withColumn("is_leader", F.lit(True)))
-    wanted = members.select("id").distinct()
+    wanted = broadcast_if_small(stored(members.select("id").distinct(), "wanted"))
     sets = stored(shingle_table(texts_of(wanted)), "shingles")
     found = stored(_compare_blocks(members.join(sets, "id").withColumn("outside", F.lit(False)), percent), "found")
     # Leaders with several blocks: what stayed apart in one block meets the others.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareflow.llm.common import WORD_CLASS, numbered, stored
+from fareflow.llm.common import WORD_CLASS, broadcast_if_small, numbered, stored
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -163,6 +163,7 @@ def copies_to_take(
 def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as ``copies_to_take`` says; columns stay as they are."""
     copies = mixed.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies")).distinct()
+    copies = broadcast_if_small(stored(copies, "copies"))
     same = docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"])
     repeats = F.array_repeat(F.lit(1), copies["copies"].cast("int"))
     return docs.join(copies, same).select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), F.explode(repeats)).select("_row.*")

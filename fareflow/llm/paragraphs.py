@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.llm.common import stored, words_of
+from fareflow.llm.common import broadcast_if_small, stored, words_of
 from fareflow.llm.minhash import components_of, signatures
 
 PERCENT = 75
@@ -48,7 +48,7 @@ def remove_repeated_paragraphs(
     signed = stored(signed.withColumn("id", F.monotonically_increasing_id()), "paragraph_signatures")
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        places = signed.join(ids, "id", "left_semi").select("id", "place.*")
+        places = broadcast_if_small(stored(signed.join(ids, "id", "left_semi").select("id", "place.*"), "places"))
         same = [lines[c].eqNullSafe(places[c]) for c in ("doc_id", "mark", "line")]
         return lines.join(places, same[0] & same[1] & same[2]).select("id", F.col("paragraph").alias("text"))
 
@@ -58,6 +58,7 @@ def remove_repeated_paragraphs(
     removed = removed.groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).agg(
         F.collect_set("line").alias("_lines")
     )
+    removed = broadcast_if_small(stored(removed, "removed_paragraphs"))
     same = docs["doc_id"].eqNullSafe(removed["_id"]) & (F.xxhash64(docs["text"]) == removed["_mark"])
     lines_removed = removed["_lines"]
     left = F.filter(F.split(docs["text"], "\n"), lambda _, line: ~F.array_contains(lines_removed, line))
