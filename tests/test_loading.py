@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck_connect, norm
+from compare import assert_same, duck_connect, norm
 from fareflow.operators import ingest as ig
 from fareflow.operators import readings as rd
 from fareflow.plans import loading as lp

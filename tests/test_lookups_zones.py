@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck_connect
+from compare import assert_same, duck_connect
 from fareflow.operators import lookups as lk
 from fareflow.operators import zones as zo
 from fareflow.plans import lookups as pl

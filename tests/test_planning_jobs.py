@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck_connect
+from compare import assert_same, duck_connect
 from fareflow.functions.urls import DEFAULT_BASE_URL, request_url, rewrite_cabin_token, search_token
 from fareflow.operators import fact as fo
 from fareflow.operators import ingest as ig

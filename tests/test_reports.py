@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck_connect
+from compare import assert_same, duck_connect
 from fareflow.operators import fact as fo
 from fareflow.operators import series as so
 from fareflow.plans import reports as rp
