@@ -3,7 +3,7 @@
 A string counts as repeated when its 100 bytes also start earlier. Sorting the
 suffixes of a whole corpus takes many bytes of shuffle for each byte of text,
 so text is cut into phrases at points that depend on its content only:
-every 100-byte string has one anchor, the 50-byte string inside it with the
+every 100-byte string has one anchor, the 24-byte string inside it with the
 least hash, and the strings that share an anchor form a phrase. Equal strings
 have equal anchors. So phrases with a unique anchor hold no repeats, equal
 phrases repeat as a whole, and only the phrases at the edge of a repeat are
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm import encoding
@@ -24,13 +24,14 @@ from fareflow.llm.common import stored
 from fareflow.llm.shingles import _INVERSE, _PRIME, _powers, mix64
 
 WIDTH = 100
-ANCHOR = 50
+ANCHOR = 24
 # Texts are cut into phrases in stretches of this many strings.
 STRETCH = 1 << 20
 
 _random = np.random.default_rng(77)
 _VALUES = _random.integers(1, 2**63, (2, 256), dtype=np.uint64) | np.uint64(1)
-PHRASE = "anchor long, phrase long, doc_id long, mark int, start long, width int"
+# A phrase's place holds its start, and in the last 8 bits its width less 100.
+PHRASE = "anchor long, phrase long, doc_id long, mark int, place long"
 
 
 def _sums(data: np.ndarray, table: int) -> np.ndarray:
@@ -91,10 +92,9 @@ def corpus_phrases(docs: DataFrame) -> DataFrame:
                     pa.array(names.view(np.int64)),
                     batch.column("doc_id").cast(pa.int64()).take(rows),
                     batch.column("mark").take(rows),
-                    pa.array(starts),
-                    pa.array(widths.astype(np.int32)),
+                    pa.array(starts * 256 + widths - WIDTH),
                 ],
-                ["anchor", "phrase", "doc_id", "mark", "start", "width"],
+                ["anchor", "phrase", "doc_id", "mark", "place"],
             )
 
     return docs.mapInArrow(cut, PHRASE)
@@ -118,10 +118,15 @@ def _strings(fragments: DataFrame) -> DataFrame:
     return fragments.mapInArrow(named, "h1 long, h2 long, doc_id long, mark int, start long")
 
 
-def _later(places: DataFrame, keys: list[str]) -> DataFrame:
+def _span(place: Column) -> tuple[Column, Column]:
+    """Start and width of a phrase."""
+    return F.shiftright(place, 8).alias("start"), (place.bitwiseAND(F.lit(255)) + WIDTH).cast("int").alias("width")
+
+
+def _later(places: DataFrame, keys: list[str], start: str) -> DataFrame:
     """The rows whose keys also occur at an earlier doc_id, or earlier in their document."""
-    first = places.groupBy(*keys).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    return places.join(first.where("n > 1"), keys).where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
+    first = places.groupBy(*keys).agg(F.min(F.struct("doc_id", start)).alias("first"), F.count("*").alias("n"))
+    return places.join(first.where("n > 1"), keys).where(~F.struct("doc_id", start).eqNullSafe(F.col("first")))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -130,16 +135,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
     # Phrases whose anchor occurs once hold no repeats; most go here.
     found = stored(found.join(shared, "anchor", "left_semi"), "phrases")
-    whole = _later(found, ["anchor", "phrase"]).select("doc_id", "mark", "start", "width")
-    kinds = found.groupBy("anchor", "phrase").agg(F.min(F.struct("doc_id", "start", "mark", "width")).alias("at"))
+    whole = _later(found, ["anchor", "phrase"], "place").select("doc_id", "mark", *_span(F.col("place")))
+    kinds = found.groupBy("anchor", "phrase").agg(F.min(F.struct("doc_id", "place", "mark")).alias("at"))
     kinds = stored(kinds, "phrase_kinds")
     several = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     edges = kinds.join(several, "anchor", "left_semi").select("at.*")
-    edges = edges.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "width")).alias("spans"))
+    edges = edges.groupBy("doc_id", "mark").agg(F.collect_list(F.struct(*_span(F.col("place")))).alias("spans"))
     edges = edges.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "spans")
     texts = docs.join(edges, F.expr("doc_id <=> _id and mark = _mark")).select("doc_id", "mark", "text", "spans")
     strings = stored(_strings(texts), "edge_strings")
-    single = _later(strings, ["h1", "h2"]).select("doc_id", "mark", "start", F.lit(WIDTH).alias("width"))
+    single = _later(strings, ["h1", "h2"], "start").select("doc_id", "mark", "start", F.lit(WIDTH).alias("width"))
     return whole.union(single)
 
 
