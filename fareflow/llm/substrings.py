@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm import encoding
-from fareflow.llm.common import stored
+from fareflow.llm.common import broadcast_if_small, stored
 from fareflow.llm.shingles import _INVERSE, _PRIME, _powers, mix64
 
 WIDTH = 100
@@ -129,6 +129,14 @@ def _later(places: DataFrame, keys: list[str], start: str) -> DataFrame:
     return places.join(first.where("n > 1"), keys).where(~F.struct("doc_id", start).eqNullSafe(F.col("first")))
 
 
+SAME = "doc_id <=> _id and mark = _mark"
+
+
+def _listed(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """The documents that ``spans`` lists (left_semi) or doesn't (left_anti), found by their names alone."""
+    return docs.join(broadcast_if_small(spans.select("_id", "_mark")), F.expr(SAME), how)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Where repeated strings lie in ``docs`` (doc_id, mark, text): doc_id, mark, start, width; spans may overlap."""
     found = corpus_phrases(docs)
@@ -141,8 +149,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     several = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
     edges = kinds.join(several, "anchor", "left_semi").select("at.*")
     edges = edges.groupBy("doc_id", "mark").agg(F.collect_list(F.struct(*_span(F.col("place")))).alias("spans"))
-    edges = edges.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "spans")
-    texts = docs.join(edges, F.expr("doc_id <=> _id and mark = _mark")).select("doc_id", "mark", "text", "spans")
+    edges = stored(edges.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "spans"), "edges")
+    texts = _listed(docs, edges, "left_semi").join(edges, F.expr(SAME)).select("doc_id", "mark", "text", "spans")
     strings = stored(_strings(texts), "edge_strings")
     single = _later(strings, ["h1", "h2"], "start").select("doc_id", "mark", "start", F.lit(WIDTH).alias("width"))
     return whole.union(single)
@@ -161,7 +169,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(marked).groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).agg(
         F.collect_set(F.struct("start", "width")).alias("spans")
     )
-    joined = marked.join(spans, F.expr("doc_id <=> _id and mark = _mark"), "left").select("doc_id", "text", "spans")
+    spans = stored(spans, "spans")
+    # Texts without repeats need not be shuffled to meet their spans.
+    joined = _listed(marked, spans, "left_semi").join(spans, F.expr(SAME)).select("doc_id", "text", "spans")
+    clean = _listed(marked, spans, "left_anti").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType))
+    joined = joined.union(clean)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in encoding.text_groups(batches, "text"):
