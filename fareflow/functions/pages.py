@@ -17,13 +17,16 @@ DATE_CLASS = "date-cell"
 PRICE_CLASS = "price-chip"
 
 _ATTR_VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s"'=<>`]+)"""
+_ATTRIBUTE = r"(?:\s+[^\s=>/\"']+(?:\s*=\s*" + _ATTR_VALUE + r")?)"
+# Whole attributes before the one looked for, so text inside another value never counts.
+_BEFORE = r"^<[a-zA-Z][a-zA-Z0-9-]*" + _ATTRIBUTE + r"*?\s+"
 START_TAG = r"<[a-zA-Z][a-zA-Z0-9-]*(?:\s+[^\s=>/\"']+(?:\s*=\s*" + _ATTR_VALUE + r")?)*\s*/?>"
 HIDDEN = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
 
 
 def attribute(tag: Column, name: str) -> Column:
     """Value of one attribute of a start tag (quotes removed); NULL when absent."""
-    pattern = r"(?i)\s" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
+    pattern = _BEFORE + r"(?i:" + name + r""")\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
     present = tag.rlike(pattern)
     value = F.concat(
         F.regexp_extract(tag, pattern, 1), F.regexp_extract(tag, pattern, 2), F.regexp_extract(tag, pattern, 3)
@@ -41,7 +44,7 @@ def has_class(tag: Column, token: str) -> Column:
     """Whether the tag's class attribute, split on blanks, holds ``token`` (one regex test)."""
     t = re.escape(token)
     pattern = (
-        r"(?i)\sclass\s*=\s*(?:\"(?:[^\"]*\s)?" + t + r"(?:\s[^\"]*)?\""
+        _BEFORE + r"(?i:class)\s*=\s*(?:\"(?:[^\"]*\s)?" + t + r"(?:\s[^\"]*)?\""
         r"|'(?:[^']*\s)?" + t + r"(?:\s[^']*)?'"
         r"|" + t + r"(?=[\s/>]))"
     )

@@ -82,10 +82,10 @@ def plan_requests(
         zone_airports, zones, zone_cabins, airline_id, min_stops, max_stops, cabin_id, categories
     )
     worklist = zo.route_worklist(eligible, fact, limit)
+    if worklist.isEmpty():
+        return empty
     files.stage_routes(worklist, f"{out_dir}/worklist", with_zone=True)
     staged = files.read_routes(spark, f"{out_dir}/worklist", with_zone=True)
-    if staged.isEmpty():
-        return empty
     plan = pn.plan_requests(
         staged, zone_airports, airlines, options, cabin_name, carrier or own_carrier, depart_day, return_day, base_url
     )
@@ -288,12 +288,13 @@ def ingest_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_report(spark: SparkSession, fact: DataFrame, airline_id: int, out_path: str) -> DataFrame:
-    """One airline's sorted average-fare report; written as CSV unless empty."""
+    """One airline's sorted average-fare report, written as CSV; an empty one leaves no file."""
     report = fo.sort_fare_report(fo.avg_fare_by_route(fact, airline_id))
+    if report.isEmpty():
+        return report
     files.write_parquet(report, f"{out_path}.parquet")
     report = fo.sort_fare_report(spark.read.parquet(f"{out_path}.parquet"))
-    if not report.isEmpty():
-        files.write_csv(report, out_path)
+    files.write_csv(report, out_path)
     return report
 
 

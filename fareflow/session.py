@@ -8,7 +8,6 @@ it. Only a local-mode session without the setting gets a temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,9 +57,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of a job, under the shared folder."""
+    """A new, unique folder for one run of a job, under the shared folder; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/fareflow-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/fareflow-runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -6,22 +6,20 @@ everything below and above the bounds (NULL ids go to the first), so every
 row is read exactly once however the bounds are chosen.
 
 The append validates rows (no NULL load-key part), writes them to a staging
-table, then moves them into the target in one statement. A retried Spark
-task can only repeat its rows in the staging table, which is replaced as a
-whole, so the target never receives a row twice. Text columns are declared
-``VARCHAR`` so that databases keep them as plain text.
+table with the target's column types, then moves them into the target in one
+statement. Spark writes each task's rows in one transaction, so a task that
+fails leaves none of them behind.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.operators.fact import conform_fact
-from fareflow.schemas import FACT_COLUMNS, FACT_NAMES, LOAD_KEY
-
-VARCHAR_COLUMNS = ", ".join(f"{n} VARCHAR(512)" for n, t in FACT_COLUMNS if t.simpleString() == "string")
-
+from fareflow.schemas import FACT_NAMES, LOAD_KEY
 
 def id_range_predicates(lower: int, upper: int, num_partitions: int, column: str = "id") -> list[str]:
     """Half-open ranges covering every value of ``column``, NULL included."""
@@ -77,26 +75,35 @@ def sink_fares_jdbc(
 ) -> int:
     """Append the valid rows of ``batch`` to ``table`` through a staging table.
 
-    Returns the number of rows appended. An empty batch leaves the table as
-    it was.
+    The staging table is created with the column types of ``table`` and
+    dropped at the end, so values are limited by the target only. Returns the
+    number of rows appended. An empty batch leaves the table as it was.
     """
     rows = valid_fare_rows(batch)
-    staging = staging_table or f"{table}_staging"
-    (
-        rows.write.mode("overwrite")
-        .option("createTableColumnTypes", VARCHAR_COLUMNS)
-        .option("batchsize", batch_size)
-        .option("truncate", "false")
-        .jdbc(url, staging, properties=properties)
-    )
     spark = batch.sparkSession
-    n = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {staging}) c", properties=properties).first()[0]
-    if n:
-        cols = ", ".join(FACT_NAMES)
-        _execute(spark, url, properties, f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
+    staging = staging_table or f"{table}_staging_{uuid.uuid4().hex[:8]}"
+    create, insert, drop = staging_statements(table, staging)
+    _execute(spark, url, properties, create)
+    try:
+        rows.write.mode("append").option("batchsize", batch_size).jdbc(url, staging, properties=properties)
+        n = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {staging}) c", properties=properties).first()[0]
+        if n:
+            _execute(spark, url, properties, insert)
+    finally:
+        _execute(spark, url, properties, drop)
     return int(n)
 
 
+def staging_statements(table: str, staging: str) -> tuple[str, str, str]:
+    """Statements that create an empty staging table like ``table``, append its rows, and drop it."""
+    cols = ", ".join(FACT_NAMES)
+    return (
+        f"CREATE TABLE {staging} AS SELECT {cols} FROM {table} WHERE 1 = 0",
+        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}",
+        f"DROP TABLE {staging}",
+    )
+
+
 def _execute(spark: SparkSession, url: str, properties: dict[str, str], sql: str) -> None:
     """Run one statement on the database, from the driver."""
     jvm = spark.sparkContext._jvm

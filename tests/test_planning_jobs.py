@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck_connect
+from fareflow.functions import pages
 from fareflow.functions.urls import DEFAULT_BASE_URL, request_url, rewrite_cabin_token, search_token
 from fareflow.operators import fact as fo
 from fareflow.operators import ingest as ig
@@ -90,6 +91,19 @@ def test_page_fields(spark):
     assert got[4] == (None, None, " 12 US dollars ")
 
 
+def test_attributes_are_read_whole(spark):
+    # Made-up tags for the test: attribute text inside another value, and a class in other case.
+    rows = [
+        ("""<td class="date-cell" title="x data-value=9" data-value="2026-01-01">""", "2026-01-01", True),
+        ("""<td class="Date-Cell" DATA-VALUE='5'>""", "5", False),
+        ("""<td title="a class='date-cell'" data-value=7>""", "7", False),
+        ("""<td CLASS="a date-cell b">""", None, True),
+    ]
+    df = spark.createDataFrame(rows, "tag string, value string, is_date boolean")
+    got = df.select(pages.attribute(F.col("tag"), "data-value"), pages.has_class(F.col("tag"), "date-cell")).collect()
+    assert [tuple(r) for r in got] == [(value, is_date) for _, value, is_date in rows]
+
+
 def test_pages_become_readings(spark):
     pages = [
         (1, 5, 1, 1, '<div class="date-cell" data-value="2026-04-18"></div><div class="date-cell" data-value="2026-04-25"></div><span class="price-chip" aria-label="400 US dollars"></span>'),
@@ -153,7 +167,7 @@ def test_empty_report_writes_nothing(spark, sf0001):
     out = f"{tempfile.mkdtemp(prefix='fareflow-report-')}/avg"
     fact = read_table(spark, sf0001, "flight_availability")
     assert jobs.fare_report(spark, fact, -1, out).count() == 0
-    assert not os.path.exists(out)
+    assert os.listdir(os.path.dirname(out)) == []
     report = jobs.fare_report(spark, fact, fact.first().airline_id, out + "2")
     assert report.count() > 0 and os.path.exists(out + "2")
     ordered = report.collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators import series as so
 from fareflow.sources import files
-from fareflow.sources.jdbc import id_range_predicates, valid_fare_rows
+from fareflow.sources.jdbc import id_range_predicates, staging_statements, valid_fare_rows
 from fareflow.sources.tables import read_table
 from fareflow.schemas import FACT_NAMES
 
@@ -47,3 +47,11 @@ def test_insights_csv_keeps_periods_as_json(spark, sf001):
     periods = json.loads(row.blackout_periods)
     assert periods and {"start_date", "end_date"} <= set(periods[0])
     dt.date.fromisoformat(periods[0]["start_date"])
+
+
+def test_staging_table_takes_the_targets_types():
+    create, insert, drop = staging_statements("fares", "fares_new")
+    assert create.startswith("CREATE TABLE fares_new AS SELECT id, ") and create.endswith("FROM fares WHERE 1 = 0")
+    assert "VARCHAR" not in create
+    assert insert.startswith("INSERT INTO fares (id, ") and insert.endswith("FROM fares_new")
+    assert drop == "DROP TABLE fares_new"
