@@ -3,7 +3,7 @@
 A string counts as repeated when its 100 bytes also start earlier. Sorting the
 suffixes of a whole corpus takes many bytes of shuffle for each byte of text,
 so text is cut into phrases at points that depend on its content only:
-every 100-byte string has one anchor, the 24-byte string inside it with the
+every 100-byte string has one anchor, the 40-byte string inside it with the
 least hash, and the strings that share an anchor form a phrase. Equal strings
 have equal anchors. So phrases with a unique anchor hold no repeats, equal
 phrases repeat as a whole, and only the phrases at the edge of a repeat are
@@ -24,7 +24,7 @@ from fareflow.llm.common import broadcast_if_small, stored
 from fareflow.llm.shingles import _INVERSE, _PRIME, _powers, mix64
 
 WIDTH = 100
-ANCHOR = 24
+ANCHOR = 40
 # Texts are cut into phrases in stretches of this many strings.
 STRETCH = 1 << 20
 
