@@ -9,6 +9,7 @@ so no write funnels through a single task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +33,33 @@ CSV_OPTIONS = {
 }
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, as the cluster's Hadoop client sees them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _located(spark, path)
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never a caller's or a setting's path)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a folder; none if the folder doesn't exist."""
+    fs, p = _located(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all; an existing one is an error."""
+    fs, final = _located(spark, path)
+    _, draft = _located(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise FileExistsError(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -2,9 +2,9 @@
 
 One new price moves its series mean and can change every earlier flag of
 the series, so a series that receives rows is recomputed over all of its
-stored rows, old and new. Series no batch touches keep their rows. The
-touched series come from the incoming batch itself, so a replayed batch
-refreshes the same series to the same values.
+days. The stream keeps the lowest fare of every series and day, which is all
+that insights need, so no batch reads the fact again. A replayed row changes
+no lowest fare. Changes count from one commit record per batch (see ``state``).
 """
 
 from __future__ import annotations
@@ -13,31 +13,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareflow.operators.series import route_insights
+from fareflow.operators.series import daily_lowest_fare, flag_days, insights_of
 from fareflow.schemas import FACT_SCHEMA, INSIGHT_PERIOD, SERIES_KEY
-from fareflow.streaming.state import BUCKETS, bucket_of, read_state, replace_buckets
+from fareflow.streaming.state import StateTable, StreamState
 
-INSIGHTS_SCHEMA = T.StructType(
-    [T.StructField(c, T.LongType()) for c in SERIES_KEY]
-    + [
-        T.StructField("blackout_periods", T.ArrayType(INSIGHT_PERIOD)),
-        T.StructField("peak_price", T.LongType()),
-        T.StructField("avg_price_excluding_blackout", T.DoubleType()),
-    ]
-)
+_SERIES = [T.StructField(c, T.LongType()) for c in SERIES_KEY]
+TABLES = {
+    "days": StateTable(
+        T.StructType([*_SERIES, T.StructField("dept_date", T.DateType()), T.StructField("fare", T.LongType())]),
+        (*SERIES_KEY, "dept_date"),
+    ),
+    "insights": StateTable(
+        T.StructType(
+            [
+                *_SERIES,
+                T.StructField("blackout_periods", T.ArrayType(INSIGHT_PERIOD)),
+                T.StructField("peak_price", T.LongType()),
+                T.StructField("avg_price_excluding_blackout", T.DoubleType()),
+            ]
+        ),
+        tuple(SERIES_KEY),
+    ),
+}
 
 
-def refresh_insights(
-    spark: SparkSession, batch: DataFrame, fact: DataFrame, out_path: str, buckets: int = BUCKETS
-) -> None:
-    """Recompute the insights of the series ``batch`` touches, over all their rows in ``fact``."""
-    keep = F.lit(True)
-    for c in SERIES_KEY:
-        keep = keep & F.col(c).isNotNull()
-    touched = batch.where(keep).select(*SERIES_KEY).distinct().withColumn("bucket", bucket_of(*SERIES_KEY, buckets=buckets))
-    rows = fact.join(touched.drop("bucket"), SERIES_KEY, "left_semi")
-    fresh = route_insights(rows).withColumn("bucket", bucket_of(*SERIES_KEY, buckets=buckets))
-    replace_buckets(spark, out_path, INSIGHTS_SCHEMA, SERIES_KEY, fresh, touched)
+def refresh_insights(state: StreamState, batch: DataFrame, batch_id: int) -> None:
+    """Add the fact rows of ``batch`` and recompute the insights of the series they touch."""
+    if not state.begin(batch_id):
+        return
+    day = [*SERIES_KEY, "dept_date"]
+    arrived = daily_lowest_fare(batch).select(*day, "fare").checkpoint()
+    known = state.current("days", arrived.select(*day))
+    lowest = known.unionByName(arrived).groupBy(*day).agg(F.min("fare").alias("fare"))
+    state.put("days", lowest, arrived)
+    touched = arrived.select(*SERIES_KEY).distinct()
+    days = state.current("days", touched)
+    state.put("insights", insights_of(flag_days(days, SERIES_KEY), SERIES_KEY), touched)
+    state.commit()
 
 
 def run_route_insights_stream(
@@ -45,28 +57,27 @@ def run_route_insights_stream(
     source_path: str,
     out_path: str,
     checkpoint_path: str,
-    fact_paths: list[str] | None = None,
-    buckets: int = BUCKETS,
+    initial_fact: DataFrame | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
     """Stream appended fact files from ``source_path`` and maintain insights at ``out_path``.
 
-    ``fact_paths`` are the folders holding the whole fact (default: the
-    source folder itself, which is where appends land). Returns the query,
-    already finished when ``available_now`` is set.
+    ``initial_fact`` holds fact rows that lie outside the source folder; they
+    are taken in once, before the first batch. Returns the query, already
+    finished when ``available_now`` is set.
     """
+    state = StreamState(spark, out_path, TABLES)
+    if initial_fact is not None:
+        refresh_insights(state, initial_fact, -1)
     reader = spark.readStream.schema(FACT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path)
-    paths = fact_paths or [source_path]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        fact = spark.read.schema(FACT_SCHEMA).parquet(*paths)
-        refresh_insights(spark, batch, fact, out_path, buckets)
+        refresh_insights(state, batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
+    writer = reader.parquet(source_path).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()
     if available_now:
@@ -75,4 +86,5 @@ def run_route_insights_stream(
 
 
 def read_insights(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_state(spark, out_path, INSIGHTS_SCHEMA).drop("bucket")
+    """The insights of every series as of the stream's last commit."""
+    return StreamState(spark, out_path, TABLES).current("insights")

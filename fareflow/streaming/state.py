@@ -1,85 +1,116 @@
-"""Bucketed Parquet state that a stream replaces bucket by bucket.
-
-Streaming jobs here keep their state and their outputs as Parquet folders
-partitioned by a hash bucket of a key. A micro-batch recomputes the keys it
-touched and rewrites only the buckets holding them (dynamic partition
-overwrite). The new bucket contents are first written to a staging table
-next to the state, because Spark cannot overwrite the files it is reading.
-Rewriting a bucket from the same inputs gives the same rows, so a replayed
-or retried batch changes nothing.
+"""Tables that a stream keeps as logs of changes, with one commit record per batch.
+
+A micro-batch writes what it changed to new folders and never touches older
+ones. One small record, written last and in one step, names the folders that
+count from then on. So a batch may stop anywhere: until its record exists,
+nothing it wrote is seen, and its retry starts from the state that the first
+attempt found. A batch that has a record is not run again.
+
+A row of a keyed table replaces all rows that older batches wrote for its key.
+To that end every change also lists the keys it covers, so a key can lose its
+rows. After ``COMPACT_AFTER`` changes a table is written anew as one folder.
+Folders that the newest record doesn't name can be removed once no query
+reads them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareflow.sources.files import path_exists, remove_own_folder
-
-BUCKETS = 64
-
-
-def bucket_of(*cols: str, buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
-
-
-def _full(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        schema.fields + [T.StructField("bucket", T.IntegerType()), T.StructField("_marker", T.BooleanType())]
-    )
-
-
-def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The state rows with their ``bucket``; empty before the first write."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _full(schema)).drop("_marker")
-    return spark.read.schema(_full(schema)).parquet(path).where(F.col("_marker").isNull()).drop("_marker")
-
-
-def touched_buckets(keys: DataFrame) -> list[int]:
-    """Distinct buckets of a key frame; at most ``BUCKETS`` values reach the driver."""
-    return sorted(r[0] for r in keys.select("bucket").distinct().collect())
-
-
-def replace_buckets(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    key: list[str],
-    fresh: DataFrame,
-    touched: DataFrame,
-) -> None:
-    """Replace the rows of the ``touched`` keys with ``fresh`` rows.
-
-    ``fresh`` and ``touched`` carry ``bucket``. Untouched keys in the same
-    buckets are kept; other buckets are neither read nor written. Every
-    rewritten bucket also gets one marker row (ignored by readers), so a
-    bucket whose rows all went away is still replaced.
-    """
-    buckets = touched_buckets(touched)
-    if not buckets:
-        return
-    names = [f.name for f in schema.fields]
-    current = read_state(spark, path, schema).where(F.col("bucket").isin(buckets))
-    kept = current.join(touched.select(*key).distinct(), key, "left_anti").select(*names, "bucket")
-    live = kept.unionByName(fresh.select(*names, "bucket")).withColumn("_marker", F.lit(None).cast("boolean"))
-    markers = spark.createDataFrame([(b, True) for b in buckets], "bucket int, _marker boolean").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], "bucket", "_marker"
-    )
-    # The new bucket contents go to a staging table first (Spark cannot
-    # overwrite files it is reading); this run made it, so this run removes it.
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    live.unionByName(markers).write.mode("overwrite").parquet(staging)
-    (
-        spark.read.schema(_full(schema))
-        .parquet(staging)
-        .repartition("bucket", *key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    remove_own_folder(spark, staging)
+from fareflow.sources.files import list_names, write_text_once
+
+COMPACT_AFTER = 32
+
+
+@dataclass(frozen=True)
+class StateTable:
+    """Columns of a table, and the key whose rows are replaced together (none: rows are only added)."""
+
+    schema: T.StructType
+    key: tuple[str, ...] = ()
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        return T.StructType(
+            self.schema.fields + [T.StructField("_batch", T.LongType()), T.StructField("_live", T.BooleanType())]
+        )
+
+
+class StreamState:
+    """The tables of one stream under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, StateTable]):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.tables = tables
+        self.batch_id: int | None = None
+        self.load()
+
+    def load(self) -> None:
+        """Take up the newest committed state."""
+        commits = f"{self.folder}/commits"
+        done = [int(name[:-5]) for name in list_names(self.spark, commits) if name.endswith(".json")]
+        self.committed = max(done, default=None)
+        record = {"folders": {}, "notes": {}}
+        if self.committed is not None:
+            record = json.loads(self.spark.read.text(f"{commits}/{self.committed}.json", wholetext=True).first()[0])
+        self.folders = {name: list(record["folders"].get(name, [])) for name in self.tables}
+        self.notes = record["notes"]
+
+    def begin(self, batch_id: int) -> bool:
+        """Start a batch from the committed state; False if the batch is already in it."""
+        self.load()
+        self.batch_id = batch_id
+        return self.committed is None or batch_id > self.committed
+
+    def _log(self, name: str) -> DataFrame:
+        schema = self.tables[name].stored_schema
+        if not self.folders[name]:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*self.folders[name])
+
+    def current(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The rows that count now, of all keys or of those that match a row of ``among``."""
+        table, log = self.tables[name], self._log(name)
+        live = log.where("_live")
+        if among is not None:
+            live = live.join(among, among.columns, "left_semi")
+        if table.key:
+            newest = log.where("not _live").groupBy(*table.key).agg(F.max("_batch").alias("_batch"))
+            live = live.join(newest, [*table.key, "_batch"], "left_semi")
+        return live.select(*table.schema.names)
+
+    def _write(self, name: str, rows: DataFrame, keys: DataFrame | None) -> str:
+        table = self.tables[name]
+        out = rows.select(*table.schema.names).withColumn("_live", F.lit(True))
+        if table.key:
+            out = out.unionByName(keys.select(*table.key).withColumn("_live", F.lit(False)), allowMissingColumns=True)
+        path = f"{self.folder}/{name}/{self.batch_id}-{uuid.uuid4().hex[:12]}"
+        columns = [F.col(f.name).cast(f.dataType) for f in table.stored_schema.fields]
+        out.withColumn("_batch", F.lit(self.batch_id)).select(*columns).write.parquet(path)
+        return path
+
+    def put(self, name: str, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """Write ``rows`` as all that the distinct ``keys`` now have; returns them as stored."""
+        path = self._write(name, rows, keys)
+        self.folders[name].append(path)
+        table = self.tables[name]
+        return self.spark.read.schema(table.stored_schema).parquet(path).where("_live").select(*table.schema.names)
+
+    def commit(self, **notes) -> None:
+        """Make this batch's changes count, together with small notes such as the largest id used."""
+        for name, table in self.tables.items():
+            if len(self.folders[name]) > COMPACT_AFTER:
+                rows = self.current(name)
+                keys = rows.select(*table.key).distinct() if table.key else None
+                self.folders[name] = [self._write(name, rows, keys)]
+        self.notes = {**self.notes, **notes}
+        record = json.dumps({"folders": self.folders, "notes": self.notes})
+        write_text_once(self.spark, f"{self.folder}/commits/{self.batch_id}.json", record)
+        self.committed = self.batch_id
