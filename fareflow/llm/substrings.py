@@ -5,9 +5,10 @@ suffixes of a whole corpus takes many bytes of shuffle for each byte of text,
 so text is cut into phrases at points that depend on its content only:
 every 100-byte string has one anchor, the 40-byte string inside it with the
 least hash, and the strings that share an anchor form a phrase. Equal strings
-have equal anchors. So phrases with a unique anchor hold no repeats, equal
-phrases repeat as a whole, and only the phrases at the edge of a repeat are
-compared string by string.
+have equal anchors. So phrases with a unique anchor hold no repeats, and equal
+phrases repeat as a whole. Phrases that share an anchor but differ lie at the
+edge of a repeat. They are cut again, with anchors of 80 bytes and then of
+100, where each phrase is a single string and no doubt is left.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from fareflow.llm.common import broadcast_if_small, stored
 from fareflow.llm.shingles import _INVERSE, _PRIME, _powers, mix64
 
 WIDTH = 100
-ANCHOR = 40
+# Bytes of an anchor in each pass. The last must be WIDTH: it compares single strings.
+ANCHORS = (40, 80, WIDTH)
 # Texts are cut into phrases in stretches of this many strings.
 STRETCH = 1 << 20
 
@@ -43,18 +45,18 @@ def _names(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return mix64((sums[ends] - sums[starts]) * _powers(_INVERSE, len(sums))[starts])
 
 
-def phrases(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def phrases(data: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor hash, phrase hash, start and width in bytes of all phrases of a text."""
     out = []
     for base in range(0, len(data) - WIDTH + 1, STRETCH):
         part = data[base : base + STRETCH + WIDTH - 1]
         first, second = _sums(part, 0), _sums(part, 1)
-        at = np.arange(len(part) - ANCHOR + 1)
-        hashes = _names(first, at, at + ANCHOR)
+        at = np.arange(len(part) - anchor + 1)
+        hashes = _names(first, at, at + anchor)
         # The hash decides, then the position: the leftmost of equal ones.
         low = (hashes >> np.uint64(22) << np.uint64(22)) | at.astype(np.uint64)
         reach = 1
-        span = WIDTH - ANCHOR + 1
+        span = WIDTH - anchor + 1
         while 2 * reach <= span:
             low = np.minimum(low[:-reach], low[reach:])
             reach *= 2
@@ -78,21 +80,39 @@ def _bytes_of(texts: pa.Array) -> Iterator[np.ndarray]:
         yield data[a:b]
 
 
-def corpus_phrases(docs: DataFrame) -> DataFrame:
-    """The phrases of all texts of ``docs`` (doc_id, mark, text)."""
+def _stretches(spans: pa.Scalar) -> list[tuple[int, int]]:
+    """Bytes from and to of listed phrases; neighbours, which overlap, form one stretch."""
+    starts = spans.values.field("start").to_numpy()
+    order = np.argsort(starts)
+    starts = starts[order]
+    strings = spans.values.field("width").to_numpy()[order] - WIDTH + 1
+    first = np.flatnonzero(np.concatenate([[True], starts[1:] != starts[:-1] + strings[:-1]]))
+    last = np.append(first[1:], len(starts)) - 1
+    return list(zip(starts[first].tolist(), (starts[last] + strings[last] + WIDTH - 1).tolist(), strict=True))
+
+
+def corpus_phrases(docs: DataFrame, anchor: int) -> DataFrame:
+    """The phrases of ``docs`` (doc_id, mark, text), or of the spans listed in a column ``spans``."""
+    listed = "spans" in docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in encoding.text_groups(batches, "text"):
-            found = [phrases(data) for data in _bytes_of(texts)]
-            anchors, names, starts, widths = (np.concatenate(x) for x in zip(*found, strict=True))
-            rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            found, rows = [], []
+            for row, data in enumerate(_bytes_of(texts)):
+                parts = _stretches(batch.column("spans")[row]) if listed else [(0, len(data))]
+                for start, end in parts:
+                    anchors, names, starts, widths = phrases(data[start:end], anchor)
+                    found.append((anchors, names, (starts + start) * 256 + widths - WIDTH))
+                    rows.append(np.full(len(anchors), row))
+            anchors, names, places = (np.concatenate(x) for x in zip(*found, strict=True))
+            rows = pa.array(np.concatenate(rows))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(anchors.view(np.int64)),
                     pa.array(names.view(np.int64)),
                     batch.column("doc_id").cast(pa.int64()).take(rows),
                     batch.column("mark").take(rows),
-                    pa.array(starts * 256 + widths - WIDTH),
+                    pa.array(places),
                 ],
                 ["anchor", "phrase", "doc_id", "mark", "place"],
             )
@@ -100,36 +120,19 @@ def corpus_phrases(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, PHRASE)
 
 
-def _strings(fragments: DataFrame) -> DataFrame:
-    """Two hashes and the place of each 100-byte string that starts in the listed phrases (text, spans)."""
-
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in encoding.text_groups(batches, "text"):
-            spans = batch.column("spans").to_pylist()
-            for row, data in enumerate(_bytes_of(texts)):
-                starts = np.concatenate([np.arange(s["start"], s["start"] + s["width"] - WIDTH + 1) for s in spans[row]])
-                names = [_names(_sums(data, k), starts, starts + WIDTH).view(np.int64) for k in (0, 1)]
-                same = pa.array(np.full(len(starts), row))
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, names), batch.column("doc_id").take(same), batch.column("mark").take(same), pa.array(starts)],
-                    ["h1", "h2", "doc_id", "mark", "start"],
-                )
-
-    return fragments.mapInArrow(named, "h1 long, h2 long, doc_id long, mark int, start long")
-
-
-def _span(place: Column) -> tuple[Column, Column]:
+def _span(place: Column) -> Column:
     """Start and width of a phrase."""
-    return F.shiftright(place, 8).alias("start"), (place.bitwiseAND(F.lit(255)) + WIDTH).cast("int").alias("width")
+    width = (place.bitwiseAND(F.lit(255)) + WIDTH).cast("int")
+    return F.struct(F.shiftright(place, 8).alias("start"), width.alias("width"))
 
 
-def _later(places: DataFrame, keys: list[str], start: str) -> DataFrame:
-    """The rows whose keys also occur at an earlier doc_id, or earlier in their document."""
-    first = places.groupBy(*keys).agg(F.min(F.struct("doc_id", start)).alias("first"), F.count("*").alias("n"))
-    return places.join(first.where("n > 1"), keys).where(~F.struct("doc_id", start).eqNullSafe(F.col("first")))
+SAME = "doc_id <=> _id and mark = _mark"
 
 
-SAME = "doc_id <=> _id and mark = _mark"
+def _spans_of(places: DataFrame, name: str) -> DataFrame:
+    """The phrases of each document in one row: _id, _mark, spans."""
+    spans = F.collect_list(_span(F.col("place"))).alias("spans")
+    return stored(places.groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).agg(spans), name)
 
 
 def _listed(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
@@ -137,23 +140,24 @@ def _listed(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return docs.join(broadcast_if_small(spans.select("_id", "_mark")), F.expr(SAME), how)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Where repeated strings lie in ``docs`` (doc_id, mark, text): doc_id, mark, start, width; spans may overlap."""
-    found = corpus_phrases(docs)
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    # Phrases whose anchor occurs once hold no repeats; most go here.
-    found = stored(found.join(shared, "anchor", "left_semi"), "phrases")
-    whole = _later(found, ["anchor", "phrase"], "place").select("doc_id", "mark", *_span(F.col("place")))
-    kinds = found.groupBy("anchor", "phrase").agg(F.min(F.struct("doc_id", "place", "mark")).alias("at"))
-    kinds = stored(kinds, "phrase_kinds")
-    several = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    edges = kinds.join(several, "anchor", "left_semi").select("at.*")
-    edges = edges.groupBy("doc_id", "mark").agg(F.collect_list(F.struct(*_span(F.col("place")))).alias("spans"))
-    edges = stored(edges.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), "spans"), "edges")
-    texts = _listed(docs, edges, "left_semi").join(edges, F.expr(SAME)).select("doc_id", "mark", "text", "spans")
-    strings = stored(_strings(texts), "edge_strings")
-    single = _later(strings, ["h1", "h2"], "start").select("doc_id", "mark", "start", F.lit(WIDTH).alias("width"))
-    return whole.union(single)
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Phrases of ``docs`` (doc_id, mark, text) that occur earlier: doc_id, mark, place; they may overlap."""
+    repeated, texts = None, docs
+    for anchor in ANCHORS:
+        found = corpus_phrases(texts, anchor)
+        shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
+        # Phrases whose anchor occurs once hold no repeats; most go here.
+        found = stored(found.join(shared, "anchor", "left_semi"), "phrases")
+        first = F.min(F.struct("doc_id", "place", "mark")).alias("first")
+        kinds = stored(found.groupBy("anchor", "phrase").agg(first, F.count("*").alias("n")), "phrase_kinds")
+        later = ~F.struct("doc_id", "place").eqNullSafe(F.struct("first.doc_id", "first.place"))
+        whole = found.join(kinds.where("n > 1"), ["anchor", "phrase"]).where(later).select("doc_id", "mark", "place")
+        repeated = whole if repeated is None else repeated.union(whole)
+        if anchor < WIDTH:
+            several = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+            edges = _spans_of(kinds.join(several, "anchor", "left_semi").select("first.*"), "edges")
+            texts = _listed(docs, edges, "left_semi").join(edges, F.expr(SAME)).select("doc_id", "mark", "text", "spans")
+    return repeated
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -166,10 +170,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the same byte of both stays in both.
     """
     marked = docs.select("doc_id", F.hash("text").alias("mark"), "text")
-    spans = repeated_spans(marked).groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).agg(
-        F.collect_set(F.struct("start", "width")).alias("spans")
-    )
-    spans = stored(spans, "spans")
+    spans = _spans_of(repeated_phrases(marked), "repeats")
     # Texts without repeats need not be shuffled to meet their spans.
     joined = _listed(marked, spans, "left_semi").join(spans, F.expr(SAME)).select("doc_id", "text", "spans")
     clean = _listed(marked, spans, "left_anti").select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType))
