@@ -45,9 +45,14 @@ def _names(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return mix64((sums[ends] - sums[starts]) * _powers(_INVERSE, len(sums))[starts])
 
 
-def phrases(data: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, phrase hash, start and width in bytes of all phrases of a text."""
-    out = []
+def phrases(data: np.ndarray, ends: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, phrase hash, start and width in bytes of all phrases of texts that lie end to end in ``data``."""
+    out = [tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))]
+    # Strings that start in the last 99 bytes of a text would reach into the next one.
+    inside = np.zeros(len(data) + 1, np.int64)
+    np.add.at(inside, np.maximum(ends - WIDTH + 1, np.concatenate([[0], ends[:-1]])), 1)
+    np.add.at(inside, ends, -1)
+    inside = np.cumsum(inside) == 0
     for base in range(0, len(data) - WIDTH + 1, STRETCH):
         part = data[base : base + STRETCH + WIDTH - 1]
         first, second = _sums(part, 0), _sums(part, 1)
@@ -63,32 +68,39 @@ def phrases(data: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.n
         rest = span - reach
         low = np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
         anchors = (low & np.uint64((1 << 22) - 1)).astype(np.int64)
-        starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-        ends = np.append(starts[1:], len(anchors)) - 1 + WIDTH
+        whole = inside[base : base + len(anchors)]
+        starts = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (whole[1:] != whole[:-1])]))
+        ends_at = np.append(starts[1:], len(anchors)) - 1 + WIDTH
+        starts, ends_at = starts[whole[starts]], ends_at[whole[starts]]
         offset = (anchors[starts] - starts).astype(np.uint64)
-        names = mix64(_names(second, starts, ends) + offset * np.uint64(1000) + (ends - starts).astype(np.uint64))
-        out.append((hashes[anchors[starts]], names, starts + base, ends - starts))
-    if not out:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
+        names = _names(second, starts, ends_at) + offset * np.uint64(1000) + (ends_at - starts).astype(np.uint64)
+        out.append((hashes[anchors[starts]], mix64(names), starts + base, ends_at - starts))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
+def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each starts and the last ends."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8), offsets
+
+
 def _bytes_of(texts: pa.Array) -> Iterator[np.ndarray]:
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1].tolist()
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+    data, offsets = _text_bytes(texts)
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
         yield data[a:b]
 
 
-def _stretches(spans: pa.Scalar) -> list[tuple[int, int]]:
-    """Bytes from and to of listed phrases; neighbours, which overlap, form one stretch."""
-    starts = spans.values.field("start").to_numpy()
-    order = np.argsort(starts)
-    starts = starts[order]
-    strings = spans.values.field("width").to_numpy()[order] - WIDTH + 1
-    first = np.flatnonzero(np.concatenate([[True], starts[1:] != starts[:-1] + strings[:-1]]))
+def _stretches(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and width in bytes of the phrases listed per row; neighbours, which overlap, form one stretch."""
+    rows = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+    listed = spans.flatten()
+    starts = listed.field("start").to_numpy()
+    order = np.lexsort((starts, rows))
+    rows, starts = rows[order], starts[order]
+    after = starts + listed.field("width").to_numpy()[order] - WIDTH + 1
+    first = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (starts[1:] != after[:-1])]))
     last = np.append(first[1:], len(starts)) - 1
-    return list(zip(starts[first].tolist(), (starts[last] + strings[last] + WIDTH - 1).tolist(), strict=True))
+    return rows[first], starts[first], after[last] + WIDTH - 1 - starts[first]
 
 
 def corpus_phrases(docs: DataFrame, anchor: int) -> DataFrame:
@@ -97,15 +109,19 @@ def corpus_phrases(docs: DataFrame, anchor: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in encoding.text_groups(batches, "text"):
-            found, rows = [], []
-            for row, data in enumerate(_bytes_of(texts)):
-                parts = _stretches(batch.column("spans")[row]) if listed else [(0, len(data))]
-                for start, end in parts:
-                    anchors, names, starts, widths = phrases(data[start:end], anchor)
-                    found.append((anchors, names, (starts + start) * 256 + widths - WIDTH))
-                    rows.append(np.full(len(anchors), row))
-            anchors, names, places = (np.concatenate(x) for x in zip(*found, strict=True))
-            rows = pa.array(np.concatenate(rows))
+            data, offsets = _text_bytes(texts)
+            if listed:
+                rows, starts, widths = _stretches(batch.column("spans"))
+            else:
+                rows, starts, widths = np.arange(len(texts)), np.zeros(len(texts), np.int64), np.diff(offsets)
+            # The stretches are laid end to end, so that one pass cuts them all.
+            ends = np.cumsum(widths)
+            shift = offsets[rows] + starts - (ends - widths)
+            joined = data[np.arange(widths.sum()) + np.repeat(shift, widths)]
+            anchors, names, at, widths = phrases(joined, ends, anchor)
+            stretch = np.searchsorted(ends, at, "right")
+            places = (at + shift[stretch] - offsets[rows[stretch]]) * 256 + widths - WIDTH
+            rows = pa.array(rows[stretch])
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(anchors.view(np.int64)),
@@ -145,6 +161,8 @@ def repeated_phrases(docs: DataFrame) -> DataFrame:
     repeated, texts = None, docs
     for anchor in ANCHORS:
         found = corpus_phrases(texts, anchor)
+        if texts is not docs:
+            found = stored(found, "edge_phrases")
         shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
         # Phrases whose anchor occurs once hold no repeats; most go here.
         found = stored(found.join(shared, "anchor", "left_semi"), "phrases")
