@@ -141,10 +141,12 @@ def similar_links(
     heads = groups.select(
         "leader", F.col("leader").alias("id"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "blocks"
     )
-    members = members.withColumn("is_leader", F.lit(False)).union(heads.withColumn("is_leader", F.lit(True)))
+    members = stored(members.withColumn("is_leader", F.lit(False)).union(heads.withColumn("is_leader", F.lit(True))), "members")
     wanted = broadcast_if_small(stored(members.select("id").distinct(), "wanted"))
     sets = stored(shingle_table(texts_of(wanted)), "shingles")
-    found = stored(_compare_blocks(members.join(sets, "id").withColumn("outside", F.lit(False)), percent), "found")
+    # Members are short rows and sets are long, so the sets stay where they are if they can.
+    met = sets.join(broadcast_if_small(members), "id").withColumn("outside", F.lit(False))
+    found = stored(_compare_blocks(met, percent), "found")
     # Leaders with several blocks: what stayed apart in one block meets the others.
     several = members.where("blocks > 1 and not is_leader")
     apart = found.where("b is null").select("leader", F.col("a").alias("id"))
@@ -154,7 +156,7 @@ def similar_links(
     # A visitor is no resident of the block it comes from.
     residents = several.join(visitors.select("leader", "block", "id"), ["leader", "block", "id"], "left_anti")
     meeting = residents.select("leader", "id", "block", F.lit(False).alias("outside")).union(visitors)
-    meeting = meeting.join(sets, "id").withColumn("is_leader", F.lit(False))
+    meeting = sets.join(broadcast_if_small(stored(meeting, "meeting")), "id").withColumn("is_leader", F.lit(False))
     crossed = _compare_blocks(meeting, percent)
     return found.where("b is not null").select("a", "b").union(crossed.select("a", "b"))
 
