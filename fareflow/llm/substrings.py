@@ -13,7 +13,7 @@ edge of a repeat. They are cut again, with anchors of 80 bytes and then of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,23 +45,33 @@ def _names(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return mix64((sums[ends] - sums[starts]) * _powers(_INVERSE, len(sums))[starts])
 
 
-def phrases(data: np.ndarray, ends: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, phrase hash, start and width in bytes of all phrases of texts that lie end to end in ``data``."""
+def phrases(
+    data: np.ndarray,
+    ends: np.ndarray,
+    anchor: int,
+    string: int = WIDTH,
+    sums: Callable[[np.ndarray, int], np.ndarray] = _sums,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, phrase hash, start and width of all phrases of texts that lie end to end in ``data``.
+
+    Phrases consist of strings of ``string`` items, by default bytes; ``sums``
+    gives the running sums that items are hashed by.
+    """
     out = [tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))]
-    # Strings that start in the last 99 bytes of a text would reach into the next one.
+    # Strings that start in the last items of a text would reach into the next one.
     inside = np.zeros(len(data) + 1, np.int64)
-    np.add.at(inside, np.maximum(ends - WIDTH + 1, np.concatenate([[0], ends[:-1]])), 1)
+    np.add.at(inside, np.maximum(ends - string + 1, np.concatenate([[0], ends[:-1]])), 1)
     np.add.at(inside, ends, -1)
     inside = np.cumsum(inside) == 0
-    for base in range(0, len(data) - WIDTH + 1, STRETCH):
-        part = data[base : base + STRETCH + WIDTH - 1]
-        first, second = _sums(part, 0), _sums(part, 1)
+    for base in range(0, len(data) - string + 1, STRETCH):
+        part = data[base : base + STRETCH + string - 1]
+        first, second = sums(part, 0), sums(part, 1)
         at = np.arange(len(part) - anchor + 1)
         hashes = _names(first, at, at + anchor)
         # The hash decides, then the position: the leftmost of equal ones.
         low = (hashes >> np.uint64(22) << np.uint64(22)) | at.astype(np.uint64)
         reach = 1
-        span = WIDTH - anchor + 1
+        span = string - anchor + 1
         while 2 * reach <= span:
             low = np.minimum(low[:-reach], low[reach:])
             reach *= 2
@@ -70,7 +80,7 @@ def phrases(data: np.ndarray, ends: np.ndarray, anchor: int) -> tuple[np.ndarray
         anchors = (low & np.uint64((1 << 22) - 1)).astype(np.int64)
         whole = inside[base : base + len(anchors)]
         starts = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (whole[1:] != whole[:-1])]))
-        ends_at = np.append(starts[1:], len(anchors)) - 1 + WIDTH
+        ends_at = np.append(starts[1:], len(anchors)) - 1 + string
         starts, ends_at = starts[whole[starts]], ends_at[whole[starts]]
         offset = (anchors[starts] - starts).astype(np.uint64)
         names = _names(second, starts, ends_at) + offset * np.uint64(1000) + (ends_at - starts).astype(np.uint64)

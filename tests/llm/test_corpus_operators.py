@@ -17,6 +17,7 @@ from fareflow.llm import (
     minhash,
     mixing,
     paragraphs,
+    passages,
     pu_quality,
     quality_rules,
     substrings,
@@ -135,6 +136,47 @@ def test_repeated_paragraphs_stay_once(docs, no_docs, rows):
     assert paragraphs.remove_repeated_paragraphs(no_docs).count() == 0
 
 
+def test_repeated_passages_go_wherever_lines_break(spark):
+    """Passages inside a longer line, over short lines and over parts of two lines; the words are made up."""
+    passage = [f"p{i}" for i in range(53)]
+    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    short_lines = "\n".join(" ".join(passage[i : i + 9]) for i in range(0, 53, 9))
+    halves = f"{own('g', 5)} {' '.join(passage[:26])}\n{' '.join(passage[26:])} {own('h', 5)}"
+    texts = [
+        (1, f"{own('a', 30)} {' '.join(passage)} {own('b', 34)}"),
+        (2, f"{own('c', 40)} {' '.join(passage)} {own('d', 3)}\nend"),
+        (3, f"{own('e', 4)}\n{short_lines}\n{own('f', 4)}"),
+        (4, halves),
+        (5, " ".join(passage[:49])),
+        (6, "x " * 400 + "y"),
+    ]
+    found = paragraphs.remove_repeated_paragraphs(spark.createDataFrame(texts, "doc_id long, text string"))
+    left = {r.doc_id: r.text for r in found.collect()}
+    assert left == {
+        1: texts[0][1],
+        2: f"{own('c', 40)} {own('d', 3)}\nend",
+        3: f"{own('e', 4)}\n{own('f', 4)}",
+        4: f"{own('g', 5)}\n{own('h', 5)}",
+        5: texts[4][1],
+        6: "x " * 50 + "y",
+    }
+
+
+def test_passages_match_a_scan(docs, rows):
+    texts = {(r[0] is not None, r[0] or 0, r[1] or "") for r in rows}
+    words = {t[:2]: WORD.findall(t[2].translate(LOWER)) for t in texts}
+    seen, want = {}, set()
+    for doc in sorted(words):
+        for i in range(len(words[doc]) - 49):
+            first = seen.setdefault(tuple(words[doc][i : i + 50]), (doc, i))
+            begin = max(i, first[1] + 50) if first[0] == doc else i
+            if first != (doc, i):
+                want |= {(doc, k) for k in range(begin, i + 50)}
+    marked = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
+    found = passages.repeated_passages(marked).collect()
+    assert {((r.doc_id is not None, r.doc_id or 0), k) for r in found for k in range(r.start, r.end)} == want
+
+
 def test_mix_meets_its_targets(docs, no_docs, rows):
     mixed = mixing.copies_to_take(docs).toPandas()
     sizes = Counter()
