@@ -148,17 +148,31 @@ def similar_links(
     met = sets.join(broadcast_if_small(members), "id").withColumn("outside", F.lit(False))
     found = stored(_compare_blocks(met, percent), "found")
     # Leaders with several blocks: what stayed apart in one block meets the others.
-    several = members.where("blocks > 1 and not is_leader")
-    apart = found.where("b is null").select("leader", F.col("a").alias("id"))
-    visitors = apart.join(groups.where("blocks > 1"), "leader").select(
-        "leader", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("outside")
-    )
-    # A visitor is no resident of the block it comes from.
-    residents = several.join(visitors.select("leader", "block", "id"), ["leader", "block", "id"], "left_anti")
-    meeting = residents.select("leader", "id", "block", F.lit(False).alias("outside")).union(visitors)
-    meeting = sets.join(broadcast_if_small(stored(meeting, "meeting")), "id").withColumn("is_leader", F.lit(False))
-    crossed = _compare_blocks(meeting, percent)
-    return found.where("b is not null").select("a", "b").union(crossed.select("a", "b"))
+    apart = found.where("b is null").select("leader", F.col("a").alias("id"), F.lit(True).alias("apart"))
+    several = members.where("blocks > 1 and not is_leader").select("leader", "id")
+    several = several.join(apart, ["leader", "id"], "left").withColumn("apart", F.coalesce("apart", F.lit(False)))
+    meeting = broadcast_if_small(stored(_meetings(several), "meeting"))
+    crossed = _compare_blocks(sets.join(meeting, "id").withColumn("is_leader", F.lit(False)), percent)
+    return found.union(crossed).where("b is not null").select("a", "b")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Pairs of blocks in which all ``members`` (leader, id, apart) that are apart meet all others of their leader.
+
+    Members that are apart have blocks of their own. Each of these meets
+    itself and every other block, so no group holds more than two blocks.
+    """
+    count = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("long")
+    sizes = members.groupBy("leader").agg(count(F.col("apart")).alias("visiting"), count(~F.col("apart")).alias("resident"))
+    placed = members.join(sizes.where("visiting > 0"), "leader")
+    # Blocks of members that are apart are numbered first.
+    place = F.xxhash64(F.lit(1), "id")
+    own = F.when(F.col("apart"), F.pmod(place, "visiting")).otherwise(F.col("visiting") + F.pmod(place, "resident"))
+    total = F.col("visiting") + F.col("resident")
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("apart"), total).otherwise(F.col("visiting")) - 1)
+    placed = placed.withColumn("own", own).withColumn("other", F.explode(others))
+    block = F.least("own", "other") * total + F.greatest("own", "other")
+    return placed.select("leader", "id", block.alias("block"), (F.col("own") <= F.col("other")).alias("outside"))
 
 
 def near_duplicates(units: DataFrame, percent: int = PERCENT, bands: int = BANDS, rows: int = ROWS) -> DataFrame:

@@ -103,6 +103,28 @@ def test_blocks_of_a_large_group_meet(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def test_texts_apart_from_their_leader_meet_in_blocks(spark, monkeypatch):
+    """An unrelated text leads a chain of small edits; no comparison may hold the whole chain."""
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    compare, largest = minhash._compare_blocks, []
+
+    def measured(groups, percent):
+        largest.append(groups.groupBy("leader", "block").count().agg(F.max("count")).first()[0])
+        return compare(groups, percent)
+
+    monkeypatch.setattr(minhash, "_compare_blocks", measured)
+    words = [f"w{i}" for i in range(240)]
+    texts = [(0, "a text that has nothing in common with the others")]
+    for i in range(1, 60):
+        words[i * 4] = f"changed{i}"
+        texts.append((i, " ".join(words)))
+    units = spark.createDataFrame(texts, "id long, text string")
+    classes = units.select("id", F.array(F.lit(7).cast("long")).alias("bands"))
+    links = minhash.similar_links(classes, lambda ids: units.join(ids, "id", "left_semi")).collect()
+    assert set(components(range(60), links).values()) == {0, 1}
+    assert len(largest) == 2 and max(largest) <= 4 * minhash.BLOCK
+
+
 def test_repeated_strings_match_a_scan(docs, no_docs, rows):
     want, seen = Counter(), {}
     keyed = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
