@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import lexicon, minhash, mixing, paragraphs, pu_quality, quality_rules, substrings, token_counts, token_files, vectors
+from fareflow.llm import languages, lexicon, minhash, mixing, paragraphs, pu_quality, quality_rules, substrings, token_counts, token_files, vectors
 from fareflow.llm.common import read_documents
 from fareflow.llm.encoding import tokenizer_path
 from fareflow.session import run_folder
@@ -112,3 +112,12 @@ def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that occur earlier."""
     left = substrings.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out from training."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = languages.train(docs.where(~held_out & F.col("doc_id").isNotNull()).select("text", "lang"))
+    found = languages.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
