@@ -30,8 +30,8 @@ def _factor(factor) -> Fraction:
     return Fraction(str(factor)) if not isinstance(factor, Fraction) else factor
 
 
-def daily_lowest_fare(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFrame:
-    """One row per series and departure date: the lowest positive fare and its row count.
+def priced_days(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFrame:
+    """Series, departure date and fare of every fact row that counts for its series.
 
     Rows with a non-positive or NULL fare, a NULL key part, or the placeholder
     departure date are left out.
@@ -40,11 +40,13 @@ def daily_lowest_fare(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFra
     keep = (F.col("fare") > 0) & (dept_date != F.lit(sentinel).cast("date"))
     for c in SERIES_KEY:
         keep = keep & F.col(c).isNotNull()
-    return (
-        fact.where(keep)
-        .groupBy(*SERIES_KEY, dept_date.alias("dept_date"))
-        .agg(F.min("fare").alias("fare"), F.count(F.lit(1)).alias("stored_rows"))
-    )
+    return fact.where(keep).select(*SERIES_KEY, dept_date.alias("dept_date"), "fare")
+
+
+def daily_lowest_fare(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFrame:
+    """One row per series and departure date: the lowest positive fare and its row count."""
+    days = priced_days(fact, sentinel).groupBy(*SERIES_KEY, "dept_date")
+    return days.agg(F.min("fare").alias("fare"), F.count(F.lit(1)).alias("stored_rows"))
 
 
 def flag_days(days: DataFrame, key: list[str], factor=BLACKOUT_FACTOR) -> DataFrame:
@@ -195,17 +197,16 @@ def fare_calendar(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFrame:
 
     Each airline's series is first reduced to its daily lowest fare; the
     cheapest airline of a day is then a top-1 per route, cabin and date
-    (lowest fare, then smallest airline id), limited map-side before the
-    shuffle. ``airlines`` counts the airlines priced that day.
+    (lowest fare, then smallest airline id). ``airlines`` counts the airlines
+    priced that day, which bounds the window.
     """
     days = daily_lowest_fare(fact, sentinel)
     key = ["dept_arpt_id", "arrv_arpt_id", "cabin_id", "dept_date"]
-    best = Window.partitionBy(*key).orderBy("fare", "airline_id")
-    ranked = days.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1)
-    counts = days.groupBy(*key).agg(F.count(F.lit(1)).alias("airlines"))
-    return ranked.join(counts, key).select(
-        *key, F.col("fare").alias("lowest_fare"), "airline_id", "airlines"
+    day = Window.partitionBy(*key)
+    ranked = days.withColumn("airlines", F.count(F.lit(1)).over(day)).withColumn(
+        "_rank", F.row_number().over(day.orderBy("fare", "airline_id"))
     )
+    return ranked.where("_rank = 1").select(*key, F.col("fare").alias("lowest_fare"), "airline_id", "airlines")
 
 
 def fare_movement(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFrame:

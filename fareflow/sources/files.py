@@ -9,7 +9,6 @@ so no write funnels through a single task.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,23 +44,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the files in a folder; none if the folder doesn't exist."""
-    fs, p = _located(spark, folder)
-    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
-
-
-def write_text_once(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file that appears whole or not at all; an existing one is an error."""
-    fs, final = _located(spark, path)
-    _, draft = _located(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    out = fs.create(draft, False)
-    out.write(bytearray(text.encode()))
-    out.close()
-    if fs.exists(final) or not fs.rename(draft, final):
-        raise FileExistsError(path)
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 

@@ -1,10 +1,13 @@
 """Route insights kept current while fare rows stream into the fact.
 
 One new price moves its series mean and can change every earlier flag of
-the series, so a series that receives rows is recomputed over all of its
-days. The stream keeps the lowest fare of every series and day, which is all
-that insights need, so no batch reads the fact again. A replayed row changes
-no lowest fare. Changes count from one commit record per batch (see ``state``).
+the series, so a series that receives a lower fare is recomputed over all of its
+days. Spark's state store keeps the lowest fare of every series and day, which
+is all that insights need; series that receive nothing are not read. A replayed
+row changes no lowest fare.
+
+The output table gets one row per changed series and batch, and the newest row
+of a series counts. A repeated batch adds equal rows, which changes nothing.
 """
 
 from __future__ import annotations
@@ -13,43 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareflow.operators.series import daily_lowest_fare, flag_days, insights_of
+from fareflow.operators.series import daily_lowest_fare, flag_days, insights_of, priced_days
 from fareflow.schemas import FACT_SCHEMA, INSIGHT_PERIOD, SERIES_KEY
-from fareflow.streaming.state import StateTable, StreamState
+from fareflow.sources.files import path_exists
+from fareflow.streaming.keyed_state import KeptDays, rocksdb_state
 
-_SERIES = [T.StructField(c, T.LongType()) for c in SERIES_KEY]
-TABLES = {
-    "days": StateTable(
-        T.StructType([*_SERIES, T.StructField("dept_date", T.DateType()), T.StructField("fare", T.LongType())]),
-        (*SERIES_KEY, "dept_date"),
-    ),
-    "insights": StateTable(
-        T.StructType(
-            [
-                *_SERIES,
-                T.StructField("blackout_periods", T.ArrayType(INSIGHT_PERIOD)),
-                T.StructField("peak_price", T.LongType()),
-                T.StructField("avg_price_excluding_blackout", T.DoubleType()),
-            ]
-        ),
-        tuple(SERIES_KEY),
-    ),
-}
+INSIGHT = T.StructType(
+    [T.StructField(c, T.LongType()) for c in SERIES_KEY]
+    + [
+        T.StructField("blackout_periods", T.ArrayType(INSIGHT_PERIOD)),
+        T.StructField("peak_price", T.LongType()),
+        T.StructField("avg_price_excluding_blackout", T.DoubleType()),
+    ]
+)
 
 
-def refresh_insights(state: StreamState, batch: DataFrame, batch_id: int) -> None:
-    """Add the fact rows of ``batch`` and recompute the insights of the series they touch."""
-    if not state.begin(batch_id):
-        return
-    day = [*SERIES_KEY, "dept_date"]
-    arrived = daily_lowest_fare(batch).select(*day, "fare").checkpoint()
-    known = state.current("days", arrived.select(*day))
-    lowest = known.unionByName(arrived).groupBy(*day).agg(F.min("fare").alias("fare"))
-    state.put("days", lowest, arrived)
-    touched = arrived.select(*SERIES_KEY).distinct()
-    days = state.current("days", touched)
-    state.put("insights", insights_of(flag_days(days, SERIES_KEY), SERIES_KEY), touched)
-    state.commit()
+def add_insights(days: DataFrame, batch_id: int, out_path: str) -> None:
+    """Write the insights of the series in ``days``, which holds all days of each."""
+    found = insights_of(flag_days(days.checkpoint(), SERIES_KEY), SERIES_KEY)
+    rows = found.select(*[F.col(f.name).cast(f.dataType) for f in INSIGHT.fields], F.lit(batch_id).cast("long").alias("batch"))
+    rows.write.mode("append").parquet(out_path)
 
 
 def run_route_insights_stream(
@@ -63,28 +49,37 @@ def run_route_insights_stream(
 ):
     """Stream appended fact files from ``source_path`` and maintain insights at ``out_path``.
 
-    ``initial_fact`` holds fact rows that lie outside the source folder; they
-    are taken in once, before the first batch. Returns the query, already
-    finished when ``available_now`` is set.
+    ``initial_fact`` holds fact rows that lie outside the source folder; a new
+    checkpoint takes them in before the first batch, and their series get
+    insights then. Keep or renew ``out_path`` and ``checkpoint_path`` together.
+    Returns the query, already finished when ``available_now`` is set.
     """
-    state = StreamState(spark, out_path, TABLES)
-    if initial_fact is not None:
-        refresh_insights(state, initial_fact, -1)
+    series = ", ".join(f"{c} long" for c in SERIES_KEY)
     reader = spark.readStream.schema(FACT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh_insights(state, batch, batch_id)
-
-    writer = reader.parquet(source_path).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
+    days = priced_days(reader.parquet(source_path))
+    initial = None
+    if initial_fact is not None:
+        initial = daily_lowest_fare(initial_fact).select(*SERIES_KEY, "dept_date", "fare").groupBy(*SERIES_KEY)
+        if not path_exists(spark, checkpoint_path):
+            add_insights(daily_lowest_fare(initial_fact), -1, out_path)
+    kept = days.groupBy(*SERIES_KEY).transformWithState(
+        KeptDays(), f"{series}, dept_date date, fare long", "append", "none", initial
+    )
+    writer = kept.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path)
+    writer = writer.foreachBatch(lambda batch, batch_id: add_insights(batch, batch_id, out_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
+    with rocksdb_state(spark):
+        query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
 
 
 def read_insights(spark: SparkSession, out_path: str) -> DataFrame:
-    """The insights of every series as of the stream's last commit."""
-    return StreamState(spark, out_path, TABLES).current("insights")
+    """The newest insights of every series."""
+    rows = spark.read.schema(T.StructType([*INSIGHT.fields, T.StructField("batch", T.LongType())])).parquet(out_path)
+    whole = F.struct(*[c for c in INSIGHT.names if c not in SERIES_KEY])
+    newest = rows.groupBy(*SERIES_KEY).agg(F.max_by(whole, "batch").alias("newest"))
+    return newest.select(*SERIES_KEY, "newest.*")

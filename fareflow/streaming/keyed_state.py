@@ -1,0 +1,155 @@
+"""What the streams remember per key, in Spark's own state store.
+
+The processors only keep rows and return them; dates, prices, lookups and
+insights are computed from what they return by the same expressions that the
+batch jobs use. Spark commits state and read offsets together, so a batch that
+stopped is run again from the state that its first attempt found.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Row, SparkSession
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from fareflow.schemas import SERIES_KEY
+
+STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, which per-key state needs."""
+    before = spark.conf.get(STORE, None)
+    spark.conf.set(STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STORE)
+        else:
+            spark.conf.set(STORE, before)
+
+
+def names_of(schema: str) -> list[str]:
+    """Column names of a schema in DDL form."""
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+class KeptReadings(StatefulProcessor):
+    """All readings of a request, one per seq. Returned once new ones arrive, old ones marked ``known``."""
+
+    def __init__(self, schema: str):
+        self.schema = schema
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.readings = handle.getListState("readings", self.schema)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        known = [tuple(row) for row in self.readings.get()]
+        names = names_of(self.schema)
+        seq, result = names.index("seq"), Row(*names, "known")
+        seen = {row[seq] for row in known}
+        new = {}
+        for row in rows:
+            if row.seq not in seen:
+                new[row.seq] = tuple(row[name] for name in names)
+        if new:
+            self.readings.appendList(list(new.values()))
+            for row in known:
+                yield result(*row, True)
+            for row in new.values():
+                yield result(*row, False)
+
+
+class KeptCandidates(StatefulProcessor):
+    """The newest candidate of each request for one load key. Returns the winner whenever it changes.
+
+    The winner has the lowest seq. If none is left, the last one is returned
+    with ``present`` false. A key that the stored fact holds never has a winner.
+    """
+
+    def __init__(self, schema: str):
+        self.schema = schema
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.candidates = handle.getListState("candidates", self.schema)
+        self.stored = handle.getValueState("stored", "stored boolean")
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
+        self.stored.update((True,))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if self.stored.exists():
+            return
+        names = names_of(self.schema)
+        result = Row(*names)
+        version, present, request, seq = (names.index(n) for n in ("version", "present", "request_id", "seq"))
+        winner: Callable[[dict], tuple | None] = lambda among: min(
+            (row for row in among.values() if row[present]), key=lambda row: row[seq], default=None
+        )
+        newest = {row[request]: row for row in map(tuple, self.candidates.get())}
+        before = winner(newest)
+        for row in rows:
+            row = tuple(row[name] for name in names)
+            if row[request] not in newest or row[version] >= newest[row[request]][version]:
+                newest[row[request]] = row
+        self.candidates.put(list(newest.values()))
+        after = winner(newest)
+        if after is not None and (before is None or after[present:] != before[present:]):
+            yield result(*after)
+        elif after is None and before is not None:
+            yield result(*before[:present], False, *before[present + 1 :])
+
+
+class KeptFares(StatefulProcessor):
+    """The winners of one route and cabin by departure date. A change returns all of them.
+
+    If none is left, one row with ``present`` false is returned.
+    """
+
+    def __init__(self, schema: str):
+        self.schema = schema
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.fares = handle.getMapState("fares", "dept_date date", self.schema)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        names = names_of(self.schema)
+        last = None
+        for last in rows:
+            if last.present:
+                self.fares.updateValue((last.dept_date,), tuple(last[name] for name in names))
+            else:
+                self.fares.removeKey((last.dept_date,))
+        left = False
+        for fare in self.fares.values():
+            left = True
+            yield Row(*names)(*fare)
+        if last is not None and not left:
+            yield Row(*names)(*[last[name] for name in names])
+
+
+class KeptDays(StatefulProcessor):
+    """The lowest fare of each departure date of one fare series. A change returns all days."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.days = handle.getListState("days", "dept_date date, fare long")
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
+        self.days.appendValue((initialState.dept_date, initialState.fare))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        before = {row[0]: row[1] for row in self.days.get()}
+        days = dict(before)
+        for row in rows:
+            if row.dept_date not in days or row.fare < days[row.dept_date]:
+                days[row.dept_date] = row.fare
+        if days != before:
+            self.days.put(list(days.items()))
+            result = Row(*SERIES_KEY, "dept_date", "fare")
+            for day, fare in days.items():
+                yield result(*key, day, fare)

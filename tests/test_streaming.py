@@ -1,8 +1,9 @@
-"""Streams stopped at any write and retried end like an uninterrupted load."""
+"""Streams that stop in the middle of a batch and go on later end like one load."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fareflow.operators import ingest as ig
@@ -10,29 +11,25 @@ from fareflow.operators import readings as rd
 from fareflow.operators.series import route_insights
 from fareflow.schemas import FACT_NAMES
 from fareflow.session import run_folder
+from fareflow.sources.fact_table import FactTable
 from fareflow.sources.tables import read_dimensions, read_table
-from fareflow.streaming import insights, state
-from fareflow.streaming.ingest import QuoteStreamLoader, StreamedFactTable
+from fareflow.streaming import insights
+from fareflow.streaming.ingest import StreamedFares, run_quote_stream
 
 
 class Stopped(Exception):
     pass
 
 
-def stop_before_write(stream: state.StreamState, n: int) -> None:
-    """Let the stream fail in place of its n-th write of a batch; the commit is the last."""
-    left = [n]
+def stop_after(monkeypatch, owner, name: str) -> None:
+    """Let ``name`` do all its writes and then fail, so that its batch is never committed."""
+    whole = getattr(owner, name)
 
-    def guarded(write):
-        def run(*args, **kwargs):
-            left[0] -= 1
-            if left[0] == 0:
-                raise Stopped
-            return write(*args, **kwargs)
+    def stopped(*args):
+        whole(*args)
+        raise Stopped
 
-        return run
-
-    stream.put, stream.commit = guarded(stream.put), guarded(stream.commit)
+    monkeypatch.setattr(owner, name, stopped)
 
 
 def same(a, b) -> bool:
@@ -40,44 +37,64 @@ def same(a, b) -> bool:
 
 
 def test_stopped_load_equals_one_load(spark, sf0001, monkeypatch):
-    monkeypatch.setattr(state, "COMPACT_AFTER", 2)
     quotes = read_table(spark, sf0001, "quotes").where("request_id % 4 = 0").cache()
     dims, fact = read_dimensions(spark, sf0001), read_table(spark, sf0001, "flight_availability")
     folder = run_folder(spark, "stopped-load")
-    # Readings of every request are spread over the batches, later ones first.
-    batches = [quotes.where(F.col("seq") % 3 == i) for i in (2, 1, 0)] + [quotes]
-    for batch_id, batch in enumerate(batches):
-        for n in range(1, 6) if batch_id == 1 else ():
-            loader = QuoteStreamLoader(spark, dims, fact, folder)
-            before = loader.appended_rows().count()
-            stop_before_write(loader.state, n)
-            with pytest.raises(Stopped):
-                loader.process(batch, batch_id)
-            assert QuoteStreamLoader(spark, dims, fact, folder).appended_rows().count() == before
-        QuoteStreamLoader(spark, dims, fact, folder).process(batch, batch_id)
-    loader = QuoteStreamLoader(spark, dims, fact, folder)
-    loader.process(batches[0], 0)
+
+    def load() -> StreamedFares:
+        return run_quote_stream(spark, f"{folder}/incoming", dims, fact, f"{folder}/load")
+
+    # Readings of every request are spread over the batches, later ones first; the last batch is a replay.
+    for part, stopped in ((2, None), (1, "add_candidates"), (0, "replace_fares"), (2, None)):
+        quotes.where(F.col("seq") % 3 == part).write.mode("append").parquet(f"{folder}/incoming")
+        if stopped:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                stop_after(patch, StreamedFares, stopped)
+                load()
+        loaded = load()
     readings = rd.dedupe_replayed_quotes(quotes).drop("copies")
     want = ig.build_fare_rows(ig.new_fact_rows(ig.normalise_readings(readings, dims), fact))
     columns = [c for c in FACT_NAMES if c != "id"]
-    got = loader.appended_rows()
+    got = loaded.appended_rows()
     assert got.count() > 0 and same(got.select(*columns), want.select(*columns))
     n, distinct, least = got.agg(F.count("id"), F.count_distinct("id"), F.min("id")).first()
     assert n == distinct and least > fact.agg(F.max("id")).first()[0]
-    assert same(loader.rejected_requests(), ig.split_rejects(readings, dims).where("status = 'rejected'"))
-    table = StreamedFactTable(spark, f"{folder}/appended", [f"{sf0001}/flight_availability.parquet"], folder)
+    assert same(loaded.rejected_requests(), ig.split_rejects(readings, dims).where("status = 'rejected'"))
+    # Any reader of the fact sees the streamed rows.
+    table = FactTable(spark, loaded.fares, [f"{sf0001}/flight_availability.parquet"])
     assert table.read().count() == fact.count() + n
 
 
-def test_stopped_insights_equal_one_pass(spark, sf0001):
+def test_route_without_winners_loses_its_rows(spark, sf0001):
+    fares = StreamedFares(spark, run_folder(spark, "emptied-route"))
+    quotes, dims = read_table(spark, sf0001, "quotes"), read_dimensions(spark, sf0001)
+    rows = ig.normalise_readings(quotes, dims).selectExpr("1L AS version", "true AS present", "*").cache()
+    routes = rows.select("dept_arpt_id", "arrv_arpt_id", "cabin_id").distinct().limit(2).collect()
+    of_route = lambda r: rows.where(
+        (F.col("dept_arpt_id") == r[0]) & (F.col("arrv_arpt_id") == r[1]) & (F.col("cabin_id") == r[2])
+    )
+    first, second = (of_route(r).cache() for r in routes)
+    fares.replace_fares(first.union(second), 10)
+    assert fares.appended_rows().count() == first.count() + second.count()
+    fares.replace_fares(first.limit(1).withColumn("present", F.lit(False)), 10)
+    assert same(fares.appended_rows().selectExpr("id - 10 AS seq"), second.select("seq"))
+
+
+def test_stopped_insights_equal_one_pass(spark, sf0001, monkeypatch):
     fact = read_table(spark, sf0001, "flight_availability")
     folder = run_folder(spark, "stopped-insights")
-    for batch_id in range(2):
-        batch = fact.where(F.col("id") % 2 == batch_id)
-        for n in (1, 2, 3):
-            stream = state.StreamState(spark, folder, insights.TABLES)
-            stop_before_write(stream, n)
-            with pytest.raises(Stopped):
-                insights.refresh_insights(stream, batch, batch_id)
-        insights.refresh_insights(state.StreamState(spark, folder, insights.TABLES), batch, batch_id)
-    assert same(insights.read_insights(spark, folder), route_insights(fact))
+    part = lambda i: fact.where(F.coalesce(F.pmod("id", F.lit(3)), F.lit(0)) == i)
+
+    def refresh() -> None:
+        insights.run_route_insights_stream(
+            spark, f"{folder}/incoming", f"{folder}/out", f"{folder}/checkpoint", initial_fact=part(0)
+        )
+
+    part(1).write.parquet(f"{folder}/incoming")
+    refresh()
+    part(2).union(part(1)).write.mode("append").parquet(f"{folder}/incoming")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_after(patch, insights, "add_insights")
+        refresh()
+    refresh()
+    assert same(insights.read_insights(spark, f"{folder}/out"), route_insights(fact))
