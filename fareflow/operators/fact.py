@@ -153,6 +153,20 @@ def unknown_zone_fares(fact: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def departing_in(fact: DataFrame, months: list[str]) -> DataFrame:
+    """Fact rows that may depart in ``months`` ('yyyy-MM'); no months, no rows.
+
+    Parquet skips row groups outside the months' range. If the fact is stored
+    by ``dept_month``, only the folders of these months are read.
+    """
+    if not months:
+        return fact.where("false")
+    first, after = F.lit(f"{min(months)}-01").cast("date"), F.add_months(F.lit(f"{max(months)}-01").cast("date"), 1)
+    dept = F.col("dept_datetime")
+    fact = fact.where((dept >= first.cast("timestamp_ntz")) & (dept < after.cast("timestamp_ntz")))
+    return fact.where(F.col("dept_month").isin(months)) if "dept_month" in fact.columns else fact
+
+
 def conform_fact(df: DataFrame) -> DataFrame:
     """The 46 fact columns in stored order and types; missing columns are NULL."""
     present = set(df.columns)

@@ -17,15 +17,17 @@ from fareflow.operators.lookups import distinct_requests
 from fareflow.schemas import QUOTE_NAMES
 
 
-def extract_page_fields(pages: DataFrame, date_class: str = DATE_CLASS, price_class: str = PRICE_CLASS) -> DataFrame:
+def extract_page_fields(
+    pages: DataFrame, date_class: str = DATE_CLASS, price_class: str = PRICE_CLASS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Departure text, return text and price label of each page.
 
     The first and second date elements give the two dates (their trimmed
     ``data-value``, NULL if missing or empty); the first price element gives
     the label (its ``aria-label``, unchanged). Later price elements are
-    alternatives and are ignored.
+    alternatives and are ignored. Columns named in ``keep`` are passed on.
     """
-    tags = pages.select("seq", "request_id", "step", "reading", start_tags(F.col("html")).alias("tags"))
+    tags = pages.select("seq", "request_id", "step", "reading", *keep, start_tags(F.col("html")).alias("tags"))
     dates = elements_with_class(F.col("tags"), date_class)
     prices = elements_with_class(F.col("tags"), price_class)
     return tags.select(
@@ -36,6 +38,7 @@ def extract_page_fields(pages: DataFrame, date_class: str = DATE_CLASS, price_cl
         blank_to_null(attribute(F.try_element_at(dates, F.lit(1)), "data-value")).alias("dept_date_raw"),
         blank_to_null(attribute(F.try_element_at(dates, F.lit(2)), "data-value")).alias("return_date_raw"),
         attribute(F.try_element_at(prices, F.lit(1)), "aria-label").alias("label"),
+        *keep,
     )
 
 
@@ -48,20 +51,20 @@ def readings_from_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     (nav_ok true). Request fields come from the search requests; pages of an
     unknown request give no rows. The step's seq is its lowest snapshot seq.
     """
-    fields = extract_page_fields(pages)
+    fields = extract_page_fields(pages, keep=("captured_at",))
     snap = fields.groupBy("request_id", "step", "reading").agg(
-        F.min(F.struct("seq", "dept_date_raw", "return_date_raw", "label", F.lit(None).cast("timestamp").alias("_"))).alias("s")
+        F.min(F.struct("seq", "dept_date_raw", "return_date_raw", "label")).alias("s"),
+        F.min("captured_at").alias("captured_at"),
     )
     per_step = snap.groupBy("request_id", "step").agg(
         F.min(F.when(F.col("reading") == 1, F.col("s"))).alias("r1"),
         F.min(F.when(F.col("reading") == 2, F.col("s"))).alias("r2"),
+        F.min("captured_at").alias("captured_at"),
     )
     first = F.coalesce(F.col("r1"), F.col("r2"))
     reqs = distinct_requests(requests).select("request_id", "airline_id", "depart", "arrive", "cabin", "sample_date")
-    pagetimes = pages.groupBy("request_id", "step").agg(F.min("captured_at").alias("captured_at"))
     out = (
         per_step.join(reqs, "request_id", "inner")
-        .join(pagetimes, ["request_id", "step"], "left")
         .select(
             F.least(F.col("r1.seq"), F.col("r2.seq")).alias("seq"),
             "request_id",

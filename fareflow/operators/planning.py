@@ -90,7 +90,8 @@ def plan_requests(
     naming the zone's airline, else with 'unsupported_route' when the token
     cannot encode it; otherwise it is 'requested' with its URL.
     """
-    matches = match_airline_option(zone_airports, airlines, options).select("zone_id", F.col("label").alias("_label"))
+    wanted = zone_airports.join(worklist.select("zone_id"), "zone_id", "left_semi")
+    matches = match_airline_option(wanted, airlines, options).select("zone_id", F.col("label").alias("_label"))
     rows = worklist.join(matches, "zone_id", "left")
     origin, dest = F.col("origin"), F.col("destination")
     cab, carrier_col = F.lit(cabin).cast("string"), F.lit(carrier).cast("string")

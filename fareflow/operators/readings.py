@@ -43,6 +43,9 @@ from fareflow.schemas import QUOTE_NAMES
 FAILURE_LIMIT = 3
 HORIZON_DAYS = 350
 
+# What a request asked for, copied to each of its readings.
+REQUEST_FIELDS = ["airline_id", "depart", "arrive", "cabin"]
+
 
 def dedupe_replayed_quotes(quotes: DataFrame) -> DataFrame:
     """One row per seq with all its columns and the number of replayed copies.
@@ -118,12 +121,13 @@ def repaired_steps(readings: DataFrame) -> DataFrame:
     """One row per (request_id, step) with repaired dates and both cutoff steps.
 
     Columns: request_id, step, seq, nav_ok, sample_date, first_label,
-    second_label, dept_date, return_date, date_ok, ``stop_fail`` (the step
+    second_label, dept_date, return_date, date_ok, the request's airline_id,
+    depart, arrive and cabin, ``stop_fail`` (the step
     completing the first run of three failed steps, on every row of the
     request) and ``stop_today`` (the first failed step dated on the run day).
     """
     steps = readings_per_step(readings).select(
-        "request_id", "step", "seq", "nav_ok", "sample_date", "first_label", "second_label",
+        "request_id", "step", "seq", "nav_ok", "sample_date", "first_label", "second_label", *REQUEST_FIELDS,
         parse_reading_date(F.col("dept_date_raw")).alias("d"),
         parse_reading_date(F.col("return_date_raw")).alias("r"),
     )
@@ -170,20 +174,15 @@ def repaired_steps(readings: DataFrame) -> DataFrame:
     on_run_day = ~F.col("nav_ok") & (F.col("dept_date") == F.col("sample_date"))
     return s.select(
         "request_id", "step", "seq", "nav_ok", "sample_date", "first_label", "second_label",
-        "dept_date", "return_date", "date_ok",
+        "dept_date", "return_date", "date_ok", *REQUEST_FIELDS,
         F.min("_fail_end").over(whole).alias("stop_fail"),
         F.min(F.when(on_run_day, F.col("step"))).over(whole).alias("stop_today"),
     )
 
 
 def request_attributes(readings: DataFrame) -> DataFrame:
-    """One row per request: airline, route codes, cabin (equal on all its readings)."""
-    return readings.groupBy("request_id").agg(
-        F.min("airline_id").alias("airline_id"),
-        F.min("depart").alias("depart"),
-        F.min("arrive").alias("arrive"),
-        F.min("cabin").alias("cabin"),
-    )
+    """One row per request of some readings or repaired steps: airline, route codes, cabin (equal on all of them)."""
+    return readings.groupBy("request_id").agg(*[F.min(c).alias(c) for c in REQUEST_FIELDS])
 
 
 def repair_departure_dates(readings: DataFrame) -> DataFrame:

@@ -194,28 +194,25 @@ def load_readings(
 ) -> LoadRun:
     """Normalise readings, keep unseen load keys, assign ids and append to the fact.
 
-    The new rows are written to ``work_dir/staged`` first and appended from
-    there, so the append and the returned rows are the same rows. A rerun
-    after a stop computes against the grown fact and appends nothing twice.
-    Side outputs under ``work_dir``: ``rejects`` (request_id, depart,
-    arrive, status, reason), ``per_request`` and ``summary``.
+    The new rows are written to ``work_dir/staged`` and appended from there, so
+    the append and the returned rows are the same rows. The append is the last
+    write: a load that stops before it is simply run again, and one that
+    stops after it appends nothing more. Side outputs under ``work_dir``:
+    ``rejects`` (request_id, depart, arrive, status, reason), ``per_request``
+    and ``summary``.
     """
-    stored = fact.read()
-    # Resolved requests (one row per request) feed the candidates and every report.
-    resolved = ig.resolve_requests(rd.request_attributes(readings), dims).cache()
-    # Candidates are read twice (date range, then the load): written once, lineage cut.
-    candidates = files.materialise(
-        ig.normalise_steps(rd.repaired_steps(readings), resolved, strip_separators), f"{work_dir}/candidates"
-    )
-    new_rows = ig.new_fact_rows(candidates, stored, ig.departure_range(candidates))
-    files.write_parquet(new_rows, f"{work_dir}/staged")
-    staged = spark.read.parquet(f"{work_dir}/staged")
-    fact.append(ig.build_fare_rows(staged))
+    # Steps, requests and candidates each feed several writes: written once, lineage cut.
+    steps = files.materialise(rd.repaired_steps(readings), f"{work_dir}/steps")
+    resolved = files.materialise(ig.resolve_requests(rd.request_attributes(steps), dims), f"{work_dir}/requests")
+    candidates = files.materialise(ig.normalise_steps(steps, resolved, strip_separators), f"{work_dir}/candidates")
+    stored = fact.read(ig.departure_months(candidates))
+    staged = files.materialise(ig.new_fact_rows(candidates, stored, ig.max_id(fact.read())), f"{work_dir}/staged")
 
     statuses = resolved.select("request_id", "depart", "arrive", "status", "reason")
     files.write_parquet(statuses.where(F.col("status") == "rejected"), f"{work_dir}/rejects")
     files.write_parquet(ig.inserted_rows_per_route(resolved, staged), f"{work_dir}/per_request")
     files.write_parquet(ig.run_status_summary(statuses), f"{work_dir}/summary")
+    fact.append(ig.build_fare_rows(staged))
     return LoadRun(
         appended=ig.build_fare_rows(staged),
         rejects=spark.read.parquet(f"{work_dir}/rejects"),
@@ -224,19 +221,24 @@ def load_readings(
     )
 
 
-def layered_fact(spark: SparkSession, data_dir: str, run_dir: str) -> FactTable:
-    """The stored fact of a folder, with appends going to a folder of the run."""
-    return FactTable(spark, append_path=f"{run_dir}/flight_availability", read_paths=[table_path(data_dir, "flight_availability")])
+def layered_fact(spark: SparkSession, data_dir: str, append_path: str) -> FactTable:
+    """The stored fact of a folder, with appends going to a folder of their own."""
+    return FactTable(spark, append_path=append_path, read_paths=[table_path(data_dir, "flight_availability")])
 
 
 INGEST_QUOTES_JOB_SQL = loading_sql.INGEST_QUOTES_JOB_SQL
 
 
-def ingest_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the quote readings into the fare fact; returns the appended rows."""
+def ingest_quotes_job(spark: SparkSession, data_dir: str, appends: str | None = None) -> DataFrame:
+    """Load the quote readings into the fare fact; returns the appended rows.
+
+    ``appends`` is the lasting folder of appended fact rows. A second run on it
+    appends nothing. By default each run starts one of its own.
+    """
     run = run_folder(spark, "ingest-quotes")
+    fact = layered_fact(spark, data_dir, appends or f"{run}/flight_availability")
     readings = read_table(spark, data_dir, "quotes")
-    return load_readings(spark, readings, read_dimensions(spark, data_dir), layered_fact(spark, data_dir, run), run).appended
+    return load_readings(spark, readings, read_dimensions(spark, data_dir), fact, run).appended
 
 
 def _pages_load_sql() -> str:
@@ -275,13 +277,17 @@ page_readings AS (
 INGEST_PAGES_JOB_SQL = _pages_load_sql()
 
 
-def ingest_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load readings extracted from stored search pages; returns the appended rows."""
+def ingest_pages_job(spark: SparkSession, data_dir: str, appends: str | None = None) -> DataFrame:
+    """Load readings extracted from stored search pages; returns the appended rows.
+
+    ``appends`` is the lasting folder of appended fact rows, as for quotes.
+    """
     run = run_folder(spark, "ingest-pages")
+    fact = layered_fact(spark, data_dir, appends or f"{run}/flight_availability")
     readings = pg.readings_from_pages(read_table(spark, data_dir, "quote_pages"), read_table(spark, data_dir, "search_requests"))
     files.write_parquet(readings, f"{run}/readings")
     readings = spark.read.schema(SCHEMAS["quotes"]).parquet(f"{run}/readings")
-    return load_readings(spark, readings, read_dimensions(spark, data_dir), layered_fact(spark, data_dir, run), run).appended
+    return load_readings(spark, readings, read_dimensions(spark, data_dir), fact, run).appended
 
 
 # ---------------------------------------------------------------- reporting

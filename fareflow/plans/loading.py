@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators import ingest as ig
 from fareflow.operators import readings as rd
+from fareflow.operators.fact import departing_in
 from fareflow.schemas import FACT_COLUMNS, LOADER_FIXED_VALUES
 from fareflow.session import run_folder
 from fareflow.sources.files import materialise, write_parquet
@@ -391,70 +392,68 @@ FROM s GROUP BY status""",
 
 def run_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and routes per load status, and whether all requests passed."""
-    quotes = _t(spark, data_dir, "quotes")
-    statuses = ig.split_rejects(quotes, read_dimensions(spark, data_dir))
-    routes = quotes.groupBy("request_id").agg({"depart": "min", "arrive": "min"}).withColumnsRenamed(
-        {"min(depart)": "depart", "min(arrive)": "arrive"}
-    )
-    return ig.run_status_summary(statuses.join(routes, "request_id"))
+    requests = rd.request_attributes(_t(spark, data_dir, "quotes"))
+    return ig.run_status_summary(ig.resolve_requests(requests, read_dimensions(spark, data_dir)))
 
 
 def _normalised(spark: SparkSession, data_dir: str):
-    quotes = _t(spark, data_dir, "quotes")
-    steps = rd.repaired_steps(quotes)
-    resolved = ig.resolve_requests(rd.request_attributes(quotes), read_dimensions(spark, data_dir))
-    return quotes, steps, ig.normalise_steps(steps, resolved), resolved
+    """Repaired steps, candidates and resolved requests; the steps are written once, so quotes are read once."""
+    steps = rd.repaired_steps(_t(spark, data_dir, "quotes"))
+    steps = materialise(steps, f"{run_folder(spark, 'steps')}/steps")
+    resolved = ig.resolve_requests(rd.request_attributes(steps), read_dimensions(spark, data_dir))
+    return steps, ig.normalise_steps(steps, resolved), resolved
 
 
-def _candidates_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates written once to a run folder, for queries that read them twice."""
-    return materialise(_normalised(spark, data_dir)[2], f"{run_folder(spark, 'candidates')}/candidates")
+def _candidates_and_fact(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Candidates written once to a run folder, and the stored rows of the months they depart in."""
+    candidates = materialise(_normalised(spark, data_dir)[1], f"{run_folder(spark, 'candidates')}/candidates")
+    return candidates, departing_in(_t(spark, data_dir, "flight_availability"), ig.departure_months(candidates))
 
 
 def normalise_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw quote readings to one dated, priced, resolved row per request and day."""
-    return _normalised(spark, data_dir)[2]
+    return _normalised(spark, data_dir)[1]
 
 
 def first_write_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of new fare rows sharing a load key, the first written (lowest seq)."""
-    return ig.first_write_wins(_normalised(spark, data_dir)[2])
+    return ig.first_write_wins(_normalised(spark, data_dir)[1])
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """New fare rows whose load key is not yet stored."""
-    winners = ig.first_write_wins(_candidates_once(spark, data_dir))
-    return ig.insert_if_absent(winners, _t(spark, data_dir, "flight_availability"))
+    candidates, fact = _candidates_and_fact(spark, data_dir)
+    return ig.insert_if_absent(ig.first_write_wins(candidates), fact)
 
 
 def count_existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each candidate row, how many stored rows already carry its load key."""
-    return ig.count_existing_keys(_candidates_once(spark, data_dir), _t(spark, data_dir, "flight_availability"))
+    return ig.count_existing_keys(*_candidates_and_fact(spark, data_dir))
 
 
 def assign_fare_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for the rows to be appended, dense and above the stored maximum."""
-    fact = _t(spark, data_dir, "flight_availability")
-    rows = ig.new_fact_rows(_candidates_once(spark, data_dir), fact)
+    candidates, fact = _candidates_and_fact(spark, data_dir)
+    rows = ig.new_fact_rows(candidates, fact, ig.max_id(_t(spark, data_dir, "flight_availability")))
     return rows.select("request_id", "step", "id")
 
 
 def build_fare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised readings widened to the 46 fact columns (id left for later)."""
-    return ig.build_fare_rows(_normalised(spark, data_dir)[2])
+    return ig.build_fare_rows(_normalised(spark, data_dir)[1])
 
 
 def inserted_rows_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare rows a load appends for each request, zeros included."""
-    quotes = _t(spark, data_dir, "quotes")
-    appended = ig.insert_if_absent(ig.first_write_wins(_candidates_once(spark, data_dir)), _t(spark, data_dir, "flight_availability"))
-    return ig.inserted_rows_per_route(quotes, appended)
+    steps, candidates, _ = _normalised(spark, data_dir)
+    candidates = materialise(candidates, f"{run_folder(spark, 'candidates')}/candidates")
+    fact = departing_in(_t(spark, data_dir, "flight_availability"), ig.departure_months(candidates))
+    return ig.inserted_rows_per_route(steps, ig.insert_if_absent(ig.first_write_wins(candidates), fact))
 
 
 def request_step_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: readings, failures, fallbacks, kept rows and why it stopped."""
-    _, steps, candidates, resolved = _normalised(spark, data_dir)
-    return ig.request_step_outcomes(steps, candidates, resolved)
+    return ig.request_step_outcomes(*_normalised(spark, data_dir))
 
 
 REQUEST_INSIGHTS_SQL = CANDIDATES_SQL + """,
@@ -491,7 +490,7 @@ def request_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     Written as one insights row per request (periods kept as a list) under a
     new run folder, and read back.
     """
-    _, _, candidates, resolved = _normalised(spark, data_dir)
+    _, candidates, resolved = _normalised(spark, data_dir)
     out = f"{run_folder(spark, 'request-insights')}/request_insights"
     write_parquet(ig.request_insights(candidates, resolved), out)
     return spark.read.parquet(out)

@@ -242,6 +242,13 @@ def test_ids_start_at_one_on_empty_fact(spark):
     assert again == got
 
 
+def test_ids_are_dense_over_sparse_requests(spark):
+    keys = [(r * 10**9 - 10**11, step) for r in range(200) for step in (7, 1, 300)]
+    rows = spark.createDataFrame(keys, "request_id bigint, step int").repartition(6)
+    got = {(r.request_id, r.step): r.id for r in ig.assign_fare_ids(rows, base=F.lit(50)).collect()}
+    assert got == {key: 51 + i for i, key in enumerate(sorted(keys))}
+
+
 def test_unknown_airport_rejects_for_airport_first(spark, sf001):
     dims = read_dimensions(spark, sf001)
     known_airline = dims.airlines.first().id

@@ -206,6 +206,30 @@ def test_load_twice_appends_nothing(spark, sf0001):
     assert sum(summary.values()) == readings.select("request_id").distinct().count()
 
 
+def test_job_on_a_lasting_fact_appends_once(spark, sf0001, monkeypatch):
+    run = tempfile.mkdtemp(prefix="fareflow-lasting-")
+
+    def stopped(self, rows):
+        raise InterruptedError
+
+    # A run that stops before its append leaves its reports and no fact rows.
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FactTable, "append", stopped)
+        patch.setattr(jobs, "run_folder", lambda spark, name: f"{run}/stopped")
+        jobs.ingest_quotes_job(spark, sf0001, f"{run}/fact")
+    assert spark.read.parquet(f"{run}/stopped/per_request").agg(F.sum("rows_inserted")).first()[0] > 0
+    first = jobs.ingest_quotes_job(spark, sf0001, f"{run}/fact")
+    assert first.count() > 0 and jobs.ingest_quotes_job(spark, sf0001, f"{run}/fact").count() == 0
+    # Appended rows lie in one folder per departure month, and only these are read.
+    fact = FactTable(spark, f"{run}/fact")
+    month = first.select(F.date_format("dept_datetime", "yyyy-MM")).first()[0]
+    some = fact.read([month])
+    assert some.count() == first.where(F.date_format("dept_datetime", "yyyy-MM") == month).count()
+    assert {name.split("dept_month=")[1][:7] for name in some.inputFiles()} >= {month}
+    assert all(f"dept_month={month}" in r[0] for r in some.select(F.input_file_name()).distinct().collect())
+    assert fact.read([]).count() == 0
+
+
 def test_null_key_rows_never_load(spark, sf0001):
     cands = ig.normalise_readings(read_table(spark, sf0001, "quotes"), read_dimensions(spark, sf0001))
     broken = cands.withColumn("cabin_id", F.lit(None).cast("bigint"))
