@@ -170,8 +170,12 @@ def train(docs: DataFrame, texts: int = TEXTS, passage: int = PASSAGE) -> Langua
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     named = labelled.select("lang", F.xxhash64("text").alias("name")).distinct()
-    order = Window.partitionBy("lang").orderBy("name")
-    chosen = named.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts).drop("nth")
+    # First among the texts of each of some parts, so that no task sees many texts of a frequent language.
+    chosen = named.withColumn("part", F.pmod("name", F.lit(64)))
+    for key in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*key).orderBy("name")
+        chosen = chosen.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts)
+    chosen = chosen.select("lang", "name")
     chosen = F.broadcast(stored(chosen, "chosen_texts"))
     some = labelled.withColumn("name", F.xxhash64("text")).join(chosen, ["lang", "name"])
     begin = F.pmod("name", F.greatest(F.length("text") - passage, F.lit(0)) + 1) + 1

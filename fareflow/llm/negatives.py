@@ -263,7 +263,7 @@ def hard_negatives(
         F.collect_list(window(F.col("id"), low, high, negatives)).alias("windows")
     )
     others = asked.join(windows, "id").withColumn("slab", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    far = stored(visit(leaves, others, size, blocks, largest, same_label=False), "negatives")
+    far = visit(leaves, others, size, blocks, largest, same_label=False)
     far = ranked(far, ["anchor_id", "name"], negatives)
     scores = near.select("anchor_id", F.col("id").alias("name"), F.col("score").alias("positive_score"))
     return far.join(scores, ["anchor_id", "name"]).select(
