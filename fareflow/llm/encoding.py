@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are encoded in groups of about this many bytes, however long a batch is.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 _MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
 _MARK[list(b".,;:!?")] = True
@@ -99,9 +99,9 @@ def joined(lists: pa.Array, codes: np.ndarray, starts: np.ndarray) -> tuple[np.n
 
 
 class CachedEncoder:
-    """Encodes texts with a tokenizer and remembers the ids of recent words."""
+    """Encodes texts with a tokenizer and remembers the ids of recent words, up to ``remember`` bytes of both."""
 
-    def __init__(self, definition: str, remember: int = 500_000):
+    def __init__(self, definition: str, remember: int = 4 << 20):
         self.tokenizer = load_tokenizer(definition)
         self.remember = remember
         self.words = pa.array([], pa.large_string())
@@ -113,7 +113,7 @@ class CachedEncoder:
         new = words.filter(pc.is_null(place))
         if len(new):
             lists = id_lists(self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False))
-            if len(self.words) + len(new) > self.remember:
+            if sum(array.nbytes for array in (self.words, self.lists, new, lists)) > self.remember:
                 # Keep the words of this group only; memory stays bounded.
                 kept = place.drop_null()
                 self.words, self.lists = self.words.take(kept), self.lists.take(kept)

@@ -223,47 +223,41 @@ class LexiconEncoder(encoding.CachedEncoder):
         return encoding.joined(lists, place[codes], starts)
 
 
-def encode_documents(docs: DataFrame, definition: str, lexicon: str, text: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, definition: str, lexicon: str, text: str = "text", decoded: bool = False
+) -> DataFrame:
     """Replace the text column of ``docs`` by ``ids``, the token ids of the whole text (null: none).
 
     Other columns and all rows are kept as they are; a column ids is replaced.
+    With ``decoded``, the text column holds what the tokenizer makes of the ids,
+    special tokens included; null texts come back empty.
     """
     kept = [c for c in docs.columns if c not in (text, "ids")]
     schema = docs.select(*[F.col(f"`{c}`") for c in kept]).schema.add("ids", ArrayType(IntegerType()))
+    if decoded:
+        schema = schema.add(text, StringType())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = LexiconEncoder(definition, load(SparkFiles.get(lexicon)))
+        spelled = token_bytes(encoder.tokenizer) if decoded else None
         for batch, texts in encoding.text_groups(batches, text):
             ids, starts = encoder.encode(texts)
-            lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [lists], kept + ["ids"])
+            columns = [batch.column(c) for c in kept]
+            columns.append(pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids)))
+            if decoded:
+                columns.append(decode(ids, starts, spelled))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.mapInArrow(encoded, schema)
 
 
-def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
-    """Replace the ``ids`` column by ``text``, as the tokenizer decodes them, special tokens included."""
-    kept = [c for c in encoded.columns if c not in ("ids", "text")]
-    schema = encoded.select(*[F.col(f"`{c}`") for c in kept]).schema.add("text", StringType())
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = token_bytes(encoding.load_tokenizer(definition))
-        for batch in batches:
-            lists = batch.column(batch.schema.get_field_index("ids"))
-            chunk = max(1, len(lists) * encoding.GROUP_BYTES // max(4 * len(lists.flatten()), encoding.GROUP_BYTES))
-            for at in range(0, len(lists), chunk):
-                part = lists.slice(at, chunk)
-                texts = spelled.take(part.flatten())
-                ends = np.frombuffer(texts.buffers()[1], np.int64)
-                data = texts.buffers()[2]
-                offsets = part.offsets.to_numpy()
-                bounds = ends[offsets - offsets[0]]
-                view = memoryview(data) if data else memoryview(b"")
-                text = [str(view[a:b], "utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                columns = [batch.column(c).slice(at, chunk) for c in kept]
-                yield pa.RecordBatch.from_arrays(columns + [pa.array(text, pa.string())], kept + ["text"])
-
-    return encoded.mapInArrow(decoded, schema)
+def decode(ids: np.ndarray, starts: np.ndarray, spelled: pa.Array) -> pa.Array:
+    """The texts of id runs that begin at ``starts`` (one more entry at the end); invalid bytes become U+FFFD."""
+    data = spelled.take(pa.array(ids))
+    ends = np.frombuffer(data.buffers()[1], np.int64)
+    view = memoryview(data.buffers()[2] or b"")
+    bounds = ends[starts].tolist()
+    return pa.array([str(view[a:b], "utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.string())
 
 
 def token_bytes(tokenizer) -> pa.Array:

@@ -33,16 +33,17 @@ for _number, _bytes in enumerate(
     _CLASSES[list(_bytes)] = _number
 _CLASSES[128:] = 10
 _N = 12
+WORD_FEATURES = 128  # words share these by hash
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """Features of whole texts: byte-class pairs, word lengths and repetition; zeros for an empty text."""
+    """Features of whole texts: byte-class pairs, word lengths, repetition and words; zeros for an empty text."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     kinds = _CLASSES[data]
     words, starts = shingles.word_hashes(texts)
-    out = np.zeros((len(texts), _N * _N + 6), np.float32)
+    out = np.zeros((len(texts), _N * _N + 6 + WORD_FEATURES), np.float32)
     for row, (a, b, first, last) in enumerate(zip(offsets[:-1], offsets[1:], starts[:-1], starts[1:], strict=True)):
         if a == b:
             continue
@@ -52,7 +53,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
         if len(own):
             n = len(own)
             double = own[1:] * np.uint64(3) + own[:-1]
-            out[row, _N * _N :] = [
+            found = np.bincount((own % np.uint64(WORD_FEATURES)).astype(np.int64), minlength=WORD_FEATURES)
+            out[row, _N * _N + 6 :] = np.sqrt(found / n)
+            out[row, _N * _N : _N * _N + 6] = [
                 1.0,
                 np.log1p(n) / 10,
                 (b - a) / n / 10,
@@ -83,7 +86,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _scaled(features: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
     x = np.clip((features - mean) / scale, -8, 8)
-    return np.concatenate([x, np.ones((len(x), 1))], axis=1)
+    return np.concatenate([x, np.ones((len(x), 1))], axis=1).astype(np.float32)
 
 
 def _descend(gradient, size: int, steps: int) -> np.ndarray:

@@ -22,14 +22,22 @@ SYMBOLS = "[#*$%&|<>]+"
 UPPER_CASE = r"\p{Lu}+"
 MEASURES = [
     "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_upper_chars",
+    "n_latin_words",
 ]
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish, then of further languages in Latin letters.
 STOP_WORDS = [
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "with", "as", "was", "on", "be", "by",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "im", "nicht", "ein", "eine",
     "le", "la", "les", "de", "des", "et", "en", "un", "une", "du", "que", "pour", "dans", "qui",
     "el", "los", "las", "y", "a", "una", "por", "con", "para", "del", "se", "no",
+    "di", "che", "e", "il", "è", "per", "non", "sono", "della", "gli",
+    "o", "os", "as", "do", "da", "em", "um", "uma", "não", "com",
+    "het", "een", "van", "dat", "niet", "op", "te", "zijn",
+    "i", "w", "na", "się", "nie", "z", "jest", "że", "je", "v", "si", "sa",
+    "och", "att", "det", "som", "på", "är", "og", "at", "er", "til", "ja", "ei", "että",
+    "az", "és", "hogy", "nem", "și", "în", "cu", "este", "ve", "bir", "bu", "için",
+    "yang", "dan", "untuk", "và", "là", "của", "có",
 ]
 
 
@@ -56,7 +64,7 @@ class Rule:
 RULES = [
     Rule("word_length", "word_chars", "n_words", at_least=2.0, at_most=12.0),
     Rule("symbols", "n_symbols", "n_words", at_most=0.1),
-    Rule("stop_words", "n_stop_words", "n_words", at_least=0.02),
+    Rule("stop_words", "n_stop_words", "n_latin_words", at_least=0.02),
     Rule("upper_case", "n_upper_chars", "word_chars", at_most=0.3),
     Rule("repeated_lines", "n_dup_lines", "n_lines", at_most=0.4),
 ]
@@ -67,7 +75,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Adds n_words, word_chars, n_symbols, n_lines (lines with a word),
     n_dup_lines (those equal to an earlier one), n_repeat_words (words inside
-    8-word windows that occur twice or more), n_stop_words and n_upper_chars.
+    8-word windows that occur twice or more), n_stop_words (in any case),
+    n_upper_chars and n_latin_words (n_words if most characters of the words are
+    A to Z in any case, else 0: other scripts have no stop words here).
     Null and empty texts measure 0 throughout. Windows are compared by 64-bit
     hashes of their words' hashes.
     """
@@ -108,8 +118,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.size(F.filter("_words", lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("_words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         (F.length(t) - F.length(F.regexp_replace(t, UPPER_CASE, ""))).cast("long").alias("n_upper_chars"),
+        F.when(2 * F.length(F.regexp_replace(t, "[^A-Za-z]+", "")) > F.length(F.array_join("_words", "")), F.col("n_words"))
+        .otherwise(F.lit(0)).cast("long").alias("n_latin_words"),
     )
     # inline() keeps later filters on the measures above this point; pushed
     # below it, they would compute every measure again.

@@ -47,15 +47,13 @@ def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text for every document."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     definition = definition_of(BYTE_BPE)
-    encoded = lexicon.encode_documents(docs, definition, lexicon.build_lexicon(docs, definition))
-    encoded = encoded.select(
+    encoded = lexicon.encode_documents(docs, definition, lexicon.build_lexicon(docs, definition), decoded=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        "ids",
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = lexicon.decode_documents(encoded, definition)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:

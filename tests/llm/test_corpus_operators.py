@@ -69,6 +69,34 @@ def test_quality_measures(docs, no_docs, rows):
     assert quality_rules.judge(no_docs).count() == 0
 
 
+# Clean and bad texts written for the test.
+CLEAN = {
+    "english": "THE harbour was quiet when the first boats came in, and the crews sat down to mend their nets before noon.",
+    "italian": "La mattina il fornaio apre la bottega molto presto, poi serve i clienti che aspettano davanti alla porta con pazienza e parlano del tempo.",
+    "polish": "Rano piekarz otwiera sklep bardzo wcześnie, a potem podaje chleb ludziom, którzy czekają przed drzwiami i rozmawiają o pogodzie na dziś wieczór.",
+    "greek": "Το πρωί ο φούρναρης ανοίγει το μαγαζί πολύ νωρίς και μετά δίνει ψωμί στους ανθρώπους που περιμένουν μπροστά στην πόρτα και μιλούν για τον καιρό.",
+}
+BAD = {
+    "keywords": "cheap flights hotel deals discount voucher rental luxury resort booking travel insurance airport parking transfer shuttle cruise vacation package holiday offer",
+    "symbols": "## the ** of && and || to $$ in %% is ## that ** for && it || with $$ as %% was ## on ** be",
+    "shouting": "THE BEST OFFER OF THE YEAR IS HERE AND IT IS ONLY FOR YOU SO BUY IT NOW AND TELL ALL OF YOUR FRIENDS",
+    "short": "The end of it.",
+}
+
+
+def test_rules_keep_clean_text_of_any_language(spark):
+    table = spark.createDataFrame([*CLEAN.items(), *BAD.items(), ("none", None)], "name string, text string")
+    assert {r.name for r in quality_rules.judge(table).where("kept").collect()} == set(CLEAN)
+
+
+def test_words_change_the_quality_features(no_docs):
+    texts = [f"The doctor gave {word} advice about the flu vaccine." for word in ("clear", "awful")]
+    a, b = pu_quality.text_features(encoding.pa.array(texts, encoding.pa.large_string()))
+    assert (a != b).any()
+    model = pu_quality.train(no_docs, no_docs)
+    assert pu_quality.score(no_docs, model).count() == 0
+
+
 def test_near_duplicates_match_all_pairs(docs, no_docs, rows):
     sets = defaultdict(list)
     for doc_id, text, _ in rows:
@@ -219,16 +247,46 @@ def test_mix_meets_its_targets(docs, no_docs, rows):
 
 
 @pytest.mark.parametrize("words", [5, 1000])
-def test_lexicon_gives_the_tokenizers_ids_and_text(docs, rows, words):
+def test_lexicon_gives_the_tokenizers_ids_and_text(docs, no_docs, rows, words):
     name = definition("byte_bpe_50k.json")
     tokenizer = encoding.load_tokenizer(name)
     source = docs.select("doc_id", "text")
-    encoded = lexicon.encode_documents(source, name, lexicon.build_lexicon(source, name, words))
+    shipped = lexicon.build_lexicon(source, name, words)
+    encoded = lexicon.encode_documents(source, name, shipped, decoded=True)
     want = [tokenizer.encode(text or "", add_special_tokens=False).ids for _, text, _ in rows]
     ids = Counter((r.doc_id, tuple(r.ids)) for r in encoded.collect())
     assert ids == Counter((row[0], tuple(i)) for row, i in zip(rows, want, strict=True))
-    decoded = Counter((r.doc_id, r.text) for r in lexicon.decode_documents(encoded, name).collect())
-    assert decoded == Counter((doc_id, text or "") for doc_id, text, _ in rows)
+    decoded = Counter((r.doc_id, r.text) for r in encoded.collect())
+    texts = [tokenizer.decode(i, skip_special_tokens=False) for i in want]
+    assert decoded == Counter((row[0], text) for row, text in zip(rows, texts, strict=True))
+    assert lexicon.encode_documents(no_docs, name, lexicon.build_lexicon(no_docs, name)).count() == 0
+    # Extra columns stay, and a column named like the result is replaced.
+    clashing = docs.select("doc_id", "text", "kept", F.lit("old").alias("ids"))
+    assert lexicon.encode_documents(clashing, name, shipped).columns == ["doc_id", "kept", "ids"]
+
+
+def test_decoding_marks_broken_characters():
+    tokenizer = encoding.load_tokenizer(definition("byte_bpe_50k.json"))
+    spelled = lexicon.token_bytes(tokenizer)
+    ids = tokenizer.encode("é中", add_special_tokens=False).ids
+    runs = [ids, ids[:-1], ids[1:], []]
+    starts = np.cumsum([0] + [len(r) for r in runs])
+    got = lexicon.decode(np.array(sum(runs, [])), starts, spelled).to_pylist()
+    assert got == [tokenizer.decode(r, skip_special_tokens=False) for r in runs]
+
+
+def test_texts_of_several_groups_are_encoded_whole(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "GROUP_BYTES", 64)
+    name = definition("byte_bpe_50k.json")
+    tokenizer = encoding.load_tokenizer(name)
+    texts = [f"Words of text {i}, " * (i % 9) for i in range(80)]
+    batch = encoding.pa.RecordBatch.from_arrays([encoding.pa.array(texts)], ["text"])
+    encoder = encoding.CachedEncoder(name, remember=200)
+    got = []
+    for _, group in encoding.text_groups(iter([batch]), "text", 64):
+        ids, starts = encoder.encode(group)
+        got += [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_automaton_finds_its_words_only():
