@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from fareflow.llm import encoding
+from fareflow.llm.common import stored
 
 LEXICON_WORDS = 100_000
 MAX_WORD_BYTES = 32
@@ -193,7 +194,9 @@ def build_lexicon(docs: DataFrame, definition: str, words: int = LEXICON_WORDS,
     At most ``words`` pieces of at most 32 bytes reach the driver.
     """
     top = count_pieces(docs, text).orderBy(F.desc("n"), "piece").limit(words)
-    chosen = sorted(row.piece.encode() for row in top.select("piece").collect())
+    # Collected directly, every task would send its own most frequent pieces to the driver.
+    top = stored(top.select("piece"), "frequent_pieces")
+    chosen = sorted(row.piece.encode() for row in top.collect())
     tokenizer = encoding.load_tokenizer(definition)
     encoded = tokenizer.encode_batch_fast([w.decode() for w in chosen], add_special_tokens=False)
     name = f"lexicon-{uuid.uuid4().hex}.bin"
