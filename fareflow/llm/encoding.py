@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 
 # Texts are encoded in groups of about this many bytes, however long a batch is.
 GROUP_BYTES = 1 << 20
+ENCODED_WORDS = 5000  # distinct words encoded at a time
 
 _MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
 _MARK[list(b".,;:!?")] = True
@@ -112,7 +113,11 @@ class CachedEncoder:
         place = pc.index_in(words, value_set=self.words)
         new = words.filter(pc.is_null(place))
         if len(new):
-            lists = id_lists(self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False))
+            # An encoding takes about a kilobyte until its ids are taken out.
+            parts = [new.slice(at, ENCODED_WORDS).to_pylist() for at in range(0, len(new), ENCODED_WORDS)]
+            lists = pa.concat_arrays(
+                [id_lists(self.tokenizer.encode_batch_fast(part, add_special_tokens=False)) for part in parts]
+            )
             if sum(array.nbytes for array in (self.words, self.lists, new, lists)) > self.remember:
                 # Keep the words of this group only; memory stays bounded.
                 kept = place.drop_null()
