@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ import pyarrow.compute as pc
 # Texts are encoded in groups of about this many bytes, however long a batch is.
 GROUP_BYTES = 1 << 20
 ENCODED_WORDS = 5000  # distinct words encoded at a time
+WORD_OVERHEAD = 150  # bytes that a remembered word takes beside its text and ids
 
 _MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
 _MARK[list(b".,;:!?")] = True
@@ -88,7 +91,7 @@ def id_lists(encodings: list) -> pa.Array:
     """The ids of encodings as a list array."""
     ids = [e.ids for e in encodings]
     ends = np.cumsum([0] + [len(x) for x in ids])
-    flat = np.fromiter((i for x in ids for i in x), np.int32, int(ends[-1]))
+    flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
     return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(flat))
 
 
@@ -100,34 +103,48 @@ def joined(lists: pa.Array, codes: np.ndarray, starts: np.ndarray) -> tuple[np.n
 
 
 class CachedEncoder:
-    """Encodes texts with a tokenizer and remembers the ids of recent words, up to ``remember`` bytes of both."""
+    """Encodes texts with a tokenizer and remembers the ids of recent words, in about ``remember`` bytes."""
 
-    def __init__(self, definition: str, remember: int = 4 << 20):
+    def __init__(self, definition: str, remember: int = 32 << 20):
         self.tokenizer = load_tokenizer(definition)
         self.remember = remember
-        self.words = pa.array([], pa.large_string())
+        self.places: dict[str, int] = {}
         self.lists = id_lists([])
+        self.size = 0
 
     def lists_of(self, words: pa.Array) -> pa.Array:
         """The id lists of distinct words."""
-        place = pc.index_in(words, value_set=self.words)
-        new = words.filter(pc.is_null(place))
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        place = np.fromiter(map(self.places.get, texts, repeat(-1)), np.int64, len(texts))
+        new = np.flatnonzero(place < 0)
         if len(new):
+            unseen = [texts[k] for k in new]
             # An encoding takes about a kilobyte until its ids are taken out.
-            parts = [new.slice(at, ENCODED_WORDS).to_pylist() for at in range(0, len(new), ENCODED_WORDS)]
+            parts = [unseen[at : at + ENCODED_WORDS] for at in range(0, len(unseen), ENCODED_WORDS)]
             lists = pa.concat_arrays(
                 [id_lists(self.tokenizer.encode_batch_fast(part, add_special_tokens=False)) for part in parts]
             )
-            if sum(array.nbytes for array in (self.words, self.lists, new, lists)) > self.remember:
+            size = lists.nbytes + sum(map(len, unseen)) + WORD_OVERHEAD * len(unseen)
+            if self.size + size > self.remember:
                 # Keep the words of this group only; memory stays bounded.
-                kept = place.drop_null()
-                self.words, self.lists = self.words.take(kept), self.lists.take(kept)
-            self.words = pa.concat_arrays([self.words, new])
+                known = np.flatnonzero(place >= 0)
+                self.lists = self.lists.take(pa.array(place[known]))
+                place[known] = np.arange(len(known))
+                self.places = {texts[k]: at for at, k in enumerate(known)}
+                self.size = self.lists.nbytes + sum(map(len, self.places)) + WORD_OVERHEAD * len(known)
+            place[new] = len(self.lists) + np.arange(len(new))
+            self.places.update(zip(unseen, place[new].tolist(), strict=True))
             self.lists = pa.concat_arrays([self.lists, lists])
-            place = pc.index_in(words, value_set=self.words)
-        return self.lists.take(place)
+            self.size += size
+        return self.lists.take(pa.array(place))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order and the start of each text's ids."""
         words, codes, starts = pieces(texts)
         return joined(self.lists_of(words), codes, starts)
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> CachedEncoder:
+    """The encoder that all tasks of one Python worker share, with the words it remembers."""
+    return CachedEncoder(definition)

@@ -15,6 +15,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +227,12 @@ class LexiconEncoder(encoding.CachedEncoder):
         return encoding.joined(lists, place[codes], starts)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str, lexicon: str) -> LexiconEncoder:
+    """The encoder that all tasks of one Python worker share, with the words it remembers."""
+    return LexiconEncoder(definition, load(SparkFiles.get(lexicon)))
+
+
 def encode_documents(
     docs: DataFrame, definition: str, lexicon: str, text: str = "text", decoded: bool = False
 ) -> DataFrame:
@@ -241,7 +248,7 @@ def encode_documents(
         schema = schema.add(text, StringType())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LexiconEncoder(definition, load(SparkFiles.get(lexicon)))
+        encoder = worker_encoder(definition, lexicon)
         spelled = token_bytes(encoder.tokenizer) if decoded else None
         for batch, texts in encoding.text_groups(batches, text):
             ids, starts = encoder.encode(texts)

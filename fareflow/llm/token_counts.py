@@ -25,7 +25,7 @@ def token_lengths(docs: DataFrame, definition: str, text: str = "text") -> DataF
     """One row per document: n_tokens, the number of ids of its whole text (null or empty: 0)."""
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding.CachedEncoder(definition)
+        encoder = encoding.worker_encoder(definition)
         for _, texts in encoding.text_groups(batches, text):
             _, starts = encoder.encode(texts)
             yield pa.RecordBatch.from_pydict({"n_tokens": np.diff(starts).astype(np.int64)})

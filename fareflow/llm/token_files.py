@@ -6,7 +6,7 @@ A corpus folder holds two Parquet tables:
   shared by all blocks and made from the counts over the whole corpus.
 * ``blocks/part=N``: one row per block, ascending in ``start`` (the number of
   ids before it) within a part and across parts. A block holds whole
-  documents (``doc_ids``, ``doc_tokens``), and its ids are spread over 512
+  documents (``doc_ids``, ``doc_tokens``), and its ids are spread over 2048
   interleaved lanes of a range asymmetric numeral system. ``checkpoints``
   hold the lanes' states and the payload position every 2**17 ids, so a long
   block can be decoded from any of them; ``crc32`` guards the decoded ids.
@@ -32,7 +32,7 @@ from fareflow.llm.common import stored
 
 SCALE_BITS = 20
 SCALE = 1 << SCALE_BITS
-LANES = 512
+LANES = 2048
 BLOCK_IDS = 1 << 18
 CHECKPOINT_IDS = 1 << 17
 LOW = 1 << 31  # lane states stay in [2**31, 2**63)
@@ -115,7 +115,7 @@ def encode_ordered(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding.CachedEncoder(definition)
+        encoder = encoding.worker_encoder(definition)
         part, start = TaskContext.get().partitionId(), 0
         for batch, texts in encoding.text_groups(batches, "text"):
             ids, starts = encoder.encode(texts)
