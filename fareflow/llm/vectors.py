@@ -9,6 +9,7 @@ a cell, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,13 +23,23 @@ from fareflow.llm.components import connected_components
 
 COSINE = 0.93
 RECALL = 0.99
-CODEWORDS = 16
+CODEWORDS = 16  # of each half, at least
 SAMPLE = 20_000
 
 # Vectors of a cell are compared in blocks of about this many.
 BLOCK = 2048
 
 
+def codewords_for(rows: int, sample: int = SAMPLE) -> int:
+    """Codewords of each half for a label of ``rows`` vectors.
+
+    There are as many as give a cell about one block of a label, so what a
+    vector meets in a cell doesn't grow with the table. A codeword needs some
+    40 sample vectors to settle, which bounds their number.
+    """
+    return max(CODEWORDS, min(math.ceil(math.sqrt(rows / BLOCK)), sample // 40))
+
+
 @dataclass(frozen=True)
 class MultiIndex:
     """Codebooks of both halves, and how many cells a vector visits."""
@@ -54,10 +65,26 @@ class MultiIndex:
         i, j = np.meshgrid(np.arange(a.shape[1]), np.arange(b.shape[1]), indexing="ij")
         reach = (i + 1) * (j + 1) <= visits
         i, j = i[reach], j[reach]
-        sums = np.take_along_axis(a, order_a, 1)[:, i] + np.take_along_axis(b, order_b, 1)[:, j]
-        best = np.argsort(sums, axis=1, kind="stable")[:, :visits]
-        cells = order_a[:, i] * b.shape[1] + order_b[:, j]
-        return np.take_along_axis(cells, best, 1), np.take_along_axis(sums, best, 1)
+        a, b = np.take_along_axis(a, order_a, 1), np.take_along_axis(b, order_b, 1)
+        cells = np.empty((len(vectors), min(visits, len(i))), np.int64)
+        distances = np.empty(cells.shape)
+        step = max(1, 1_000_000 // len(i))
+        for at in range(0, len(vectors), step):
+            some = slice(at, at + step)
+            sums = a[some][:, i] + b[some][:, j]
+            best = np.argsort(sums, axis=1, kind="stable")[:, :visits]
+            distances[some] = np.take_along_axis(sums, best, 1)
+            cells[some] = np.take_along_axis(order_a[some], i[best], 1) * b.shape[1]
+            cells[some] += np.take_along_axis(order_b[some], j[best], 1)
+        return cells, distances
+
+    def ranks(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells are nearer to each vector than the one given for it."""
+        a, b = self.distances(vectors)
+        rows = np.arange(len(vectors))
+        limits = a[rows, cells // b.shape[1]] + b[rows, cells % b.shape[1]]
+        b.sort(axis=1)
+        return np.array([np.searchsorted(y, limit - x).sum() for x, y, limit in zip(a, b, limits, strict=True)], np.int64)
 
 
 def _distances(x: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -92,9 +119,7 @@ def fit_index(sample: np.ndarray, codewords: int, cosine: float, recall: float)
     side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-12)
     partners = cosine * some + np.sqrt(1 - cosine**2) * side
     homes, _ = index.nearest_cells(partners, 1)
-    order, _ = index.nearest_cells(some, cells)
-    rank = (order == homes).argmax(1)
-    visits = int(np.quantile(rank, recall, method="higher")) + 1
+    visits = int(np.quantile(index.ranks(some, homes[:, 0]), recall, method="higher")) + 1
     return MultiIndex(index.left, index.right, min(visits, cells))
 
 
@@ -126,7 +151,7 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int, int, int]]:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL, codewords: int = CODEWORDS, sample: int = SAMPLE
+    vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL, codewords: int | None = None, sample: int = SAMPLE
 ) -> DataFrame:
     """Links and component of every vector of ``vectors`` (vec_id, embedding, label).
 
@@ -135,8 +160,8 @@ def near_duplicate_vectors(
     their cosine is at least ``cosine``. Null and zero vectors, and those with
     null or non-finite components, link with nothing. Rows that repeat a
     vector are vectors of their own and link with each other. The codebooks
-    are fitted on at most ``sample`` distinct vectors; every vector is indexed
-    and searched for.
+    are fitted on at most ``sample`` distinct vectors and grow with the largest
+    label unless ``codewords`` is given; every vector is indexed and searched for.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
@@ -154,7 +179,9 @@ def near_duplicate_vectors(
     )
     # A class needs a name of its own even where ids repeat.
     classes = stored(classes.withColumn("node", F.struct("id", "label", "h1", "h2")), "vector_classes")
-    size = classes.agg(F.max(F.size("embedding"))).first()[0]
+    labels = classes.groupBy("label").agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("size"))
+    rows_most, size = labels.agg(F.max("rows"), F.max("size")).first()
+    codewords = codewords or codewords_for(rows_most or 0, sample)
     found = _linked(classes, size, cosine, recall, codewords, sample) if size else None
     if found is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
@@ -186,8 +213,9 @@ def _linked(classes: DataFrame, size: int, cosine: float, recall: float, codewor
 
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), 1000):
-                batch = whole.slice(at, 1000)
+            step = max(1, 20_000 // index.visits)
+            for at in range(0, len(whole), step):
+                batch = whole.slice(at, step)
                 cells, _ = index.nearest_cells(_unit(batch.column("embedding"), size), index.visits)
                 take = pa.array(np.repeat(np.arange(len(batch)), index.visits + 1))
                 # The first entry of each vector is its place in the index.
@@ -214,14 +242,16 @@ def _linked(classes: DataFrame, size: int, cosine: float, recall: float, codewor
         lengths = table["embedding"].combine_chunks().value_lengths().to_numpy()
         linked &= (lengths[v][:, None] == lengths[r][None]) & (order[v][:, None] != order[r][None])
         # Pairs that visit each other's cells count once, here if the visitor comes first.
-        homes, _ = index.nearest_cells(unit[v], 1)
+        homes, home = np.unique(index.nearest_cells(unit[v], 1)[0][:, 0], return_inverse=True)
+        column = np.full(n_cells, len(homes))
+        column[homes] = np.arange(len(homes))
         met = np.zeros((len(v), len(r)), bool)
         some = np.flatnonzero(linked.any(0))
         for k in range(0, len(some), 1000):
             back, _ = index.nearest_cells(unit[r[some[k : k + 1000]]], index.visits)
-            seen = np.zeros((len(back), n_cells), bool)
-            np.put_along_axis(seen, back, True, 1)
-            met[:, some[k : k + 1000]] = seen[:, homes[:, 0]].T
+            seen = np.zeros((len(back), len(homes) + 1), bool)
+            np.put_along_axis(seen, column[back], True, 1)
+            met[:, some[k : k + 1000]] = seen[:, home].T
         linked &= ~met | (order[v][:, None] < order[r][None])
         sums = [(v, linked @ weights[r]), (r, linked.T @ weights[v])]
         a, n = (np.concatenate(x) for x in zip(*sums, strict=True))

@@ -358,6 +358,22 @@ def test_vectors_match_all_pairs(spark):
     assert vectors.near_duplicate_vectors(table.where("false")).count() == 0
 
 
+def test_larger_codebooks_keep_the_recall_and_compare_a_smaller_share(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(500, 16))
+    near = np.concatenate([base, base[:250] + 0.25 * rng.normal(size=(250, 16))])
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(near)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(table, codewords=30).collect()}
+    assert all(found[i] <= n for i, n in enumerate(linked))
+    assert linked.sum() > 300 and sum(found.values()) >= 0.95 * linked.sum()
+
+    assert vectors.codewords_for(1000) < vectors.codewords_for(10**7) < vectors.codewords_for(10**8)
+    small, large = (vectors.fit_index(unit, k, 0.93, 0.99) for k in (8, 30))
+    assert large.visits / 30**2 < small.visits / 8**2
+
+
 def test_classifier_separates_unseen_junk(spark, docs, rows):
     # Junk made up for the test: symbols after every word.
     lines = [line for _, text, _ in rows[:60] for line in text.split("\n") if len(line) > 60]
