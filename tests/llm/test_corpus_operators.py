@@ -147,10 +147,51 @@ def test_texts_apart_from_their_leader_meet_in_blocks(spark, monkeypatch):
         words[i * 4] = f"changed{i}"
         texts.append((i, " ".join(words)))
     units = spark.createDataFrame(texts, "id long, text string")
-    classes = units.select("id", F.array(F.lit(7).cast("long")).alias("bands"))
-    links = minhash.similar_links(classes, lambda ids: units.join(ids, "id", "left_semi")).collect()
+    links = minhash.similar_links(same_key(units), lambda ids: units.join(ids, "id", "left_semi")).collect()
     assert set(components(range(60), links).values()) == {0, 1}
-    assert len(largest) == 2 and max(largest) <= 4 * minhash.BLOCK
+    assert len(largest) > 1 and max(largest) <= 4 * minhash.BLOCK
+
+
+def same_key(units):
+    """Classes that all share one band key, so every text is a candidate of every other."""
+    n_shingles = F.greatest(F.size(F.split("text", " ")) - 4, F.lit(1)).cast("long")
+    return units.select("id", n_shingles.alias("n_shingles"), F.array(F.lit(7).cast("long")).alias("bands"))
+
+
+def test_far_texts_get_a_leader_of_their_own(spark, monkeypatch):
+    """Two large groups of near copies under an unrelated leader: rows compared grow with the group, not its square."""
+    compare, rows = minhash._compare_blocks, []
+
+    def measured(groups, percent):
+        rows.append(groups.count())
+        return compare(groups, percent)
+
+    monkeypatch.setattr(minhash, "_compare_blocks", measured)
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    texts = [(0, "a text that has nothing in common with the others")]
+    for i in range(1, 201):
+        words = [f"{'even' if i % 2 == 0 else 'odd'}{n}" for n in range(100)]
+        words[i % 100] = f"changed{i}"
+        texts.append((i, " ".join(words)))
+    units = spark.createDataFrame(texts, "id long, text string")
+    links = minhash.similar_links(same_key(units), lambda ids: units.join(ids, "id", "left_semi")).collect()
+    assert set(components(range(201), links).values()) == {0, 1, 2}
+    assert sum(rows) <= 4 * len(texts)
+
+
+def test_blocks_hold_few_shingles(spark, monkeypatch):
+    """Long texts fill a block sooner than short ones; links across such blocks are found all the same."""
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 300)
+    words = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(20):
+        words[i * 5] = f"changed{i}"
+        texts.append((i, " ".join(words)))
+    units = spark.createDataFrame(texts, "id long, text string")
+    pairs = same_key(units).where("id > 0").select(F.lit(0).cast("long").alias("leader"), "id", "n_shingles")
+    assert minhash._members(pairs).select("block").distinct().count() > 5
+    links = minhash.similar_links(same_key(units), lambda ids: units.join(ids, "id", "left_semi")).collect()
+    assert set(components(range(20), links).values()) == {0}
 
 
 def test_repeated_strings_match_a_scan(docs, no_docs, rows):
