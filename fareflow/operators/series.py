@@ -4,7 +4,7 @@ A fare series is one airline's prices for one directed route and cabin
 (``SERIES_KEY``). Each series is first reduced to one lowest positive fare
 per departure date, so a series holds at most one row per calendar day:
 the windows below are partitioned by series and stay small however large
-the fact grows, and the reduction itself is a map-side-combined aggregate.
+the fact grows, and the number of tasks grows with the fact's rows.
 
 A day is a *blackout* day when its fare is strictly above ``factor`` times
 the series mean. With ``factor = p / q`` the test is done in integers,
@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from fareflow.schemas import INSIGHT_PERIOD, SENTINEL_DATE, SERIES_KEY
 
 BLACKOUT_FACTOR = Fraction(6, 5)
+# Fare rows that one task reduces, sorts and flags; bounds its memory however large the fact is.
+ROWS_PER_TASK = 200_000
 
 
 def _factor(factor) -> Fraction:
@@ -43,10 +45,25 @@ def priced_days(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFrame:
     return fact.where(keep).select(*SERIES_KEY, dept_date.alias("dept_date"), "fare")
 
 
-def daily_lowest_fare(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFrame:
-    """One row per series and departure date: the lowest positive fare and its row count."""
-    days = priced_days(fact, sentinel).groupBy(*SERIES_KEY, "dept_date")
-    return days.agg(F.min("fare").alias("fare"), F.count(F.lit(1)).alias("stored_rows"))
+def tasks_for(fact: DataFrame) -> int:
+    """Tasks that the fact's rows are dealt to, so that each gets about ``ROWS_PER_TASK`` at most."""
+    return max(fact.sparkSession.sparkContext.defaultParallelism, fact.count() // ROWS_PER_TASK + 1)
+
+
+def daily_lowest_fare(fact: DataFrame, sentinel: str = SENTINEL_DATE, tasks: int | None = None) -> DataFrame:
+    """One row per series and departure date: the lowest positive fare and its row count.
+
+    Rows are dealt out before they are reduced: a task that reduced a whole file
+    split would hold as many days as the split does.
+    """
+    days = priced_days(fact, sentinel).repartition(tasks or tasks_for(fact), *SERIES_KEY, "dept_date")
+    return days.groupBy(*SERIES_KEY, "dept_date").agg(F.min("fare").alias("fare"), F.count(F.lit(1)).alias("stored_rows"))
+
+
+def whole_series(fact: DataFrame) -> DataFrame:
+    """The daily lowest fares with all days of a series in one task, and few series in each."""
+    tasks = tasks_for(fact)
+    return daily_lowest_fare(fact, tasks=tasks).repartition(tasks, *SERIES_KEY)
 
 
 def flag_days(days: DataFrame, key: list[str], factor=BLACKOUT_FACTOR) -> DataFrame:
@@ -75,7 +92,7 @@ def flag_days(days: DataFrame, key: list[str], factor=BLACKOUT_FACTOR) -> DataFr
 
 def flag_blackout(fact: DataFrame, factor=BLACKOUT_FACTOR) -> DataFrame:
     """Each series day with its fare, the series mean and the blackout flag."""
-    return flag_days(daily_lowest_fare(fact), SERIES_KEY, factor).select(
+    return flag_days(whole_series(fact), SERIES_KEY, factor).select(
         *SERIES_KEY, "dept_date", "fare", "series_mean", "is_blackout"
     )
 
@@ -93,7 +110,7 @@ def route_mean_price(fact: DataFrame) -> DataFrame:
 def sort_series_by_date(fact: DataFrame) -> DataFrame:
     """Every series day with its 1-based position in date order."""
     w = Window.partitionBy(*SERIES_KEY).orderBy("dept_date")
-    return daily_lowest_fare(fact).select(
+    return whole_series(fact).select(
         *SERIES_KEY, "dept_date", "fare", F.row_number().over(w).cast("int").alias("day_index")
     )
 
@@ -132,13 +149,13 @@ def periods_of(flagged: DataFrame, key: list[str], order: str = "dept_date") ->
 
 def blackout_periods(fact: DataFrame, factor=BLACKOUT_FACTOR) -> DataFrame:
     """Every blackout period of every series as an inclusive date range."""
-    return periods_of(flag_days(daily_lowest_fare(fact), SERIES_KEY, factor), SERIES_KEY)
+    return periods_of(flag_days(whole_series(fact), SERIES_KEY, factor), SERIES_KEY)
 
 
 def peak_blackout_price(fact: DataFrame, factor=BLACKOUT_FACTOR) -> DataFrame:
     """Highest flagged fare of every series; NULL when no day is flagged."""
     return (
-        flag_days(daily_lowest_fare(fact), SERIES_KEY, factor)
+        flag_days(whole_series(fact), SERIES_KEY, factor)
         .groupBy(*SERIES_KEY)
         .agg(F.max(F.when(F.col("is_blackout"), F.col("fare"))).alias("peak_price"))
     )
@@ -147,7 +164,7 @@ def peak_blackout_price(fact: DataFrame, factor=BLACKOUT_FACTOR) -> DataFrame:
 def avg_excluding_blackout(fact: DataFrame, factor=BLACKOUT_FACTOR) -> DataFrame:
     """Mean fare of the unflagged days of every series."""
     return (
-        flag_days(daily_lowest_fare(fact), SERIES_KEY, factor)
+        flag_days(whole_series(fact), SERIES_KEY, factor)
         .groupBy(*SERIES_KEY)
         .agg(F.avg(F.when(~F.col("is_blackout"), F.col("fare"))).alias("avg_price_excluding_blackout"))
     )
@@ -189,7 +206,7 @@ def insights_of(flagged: DataFrame, key: list[str], order: str = "dept_date") ->
 
 def route_insights(fact: DataFrame, factor=BLACKOUT_FACTOR) -> DataFrame:
     """Blackout periods, peak blackout fare and typical fare of every series."""
-    return insights_of(flag_days(daily_lowest_fare(fact), SERIES_KEY, factor), SERIES_KEY)
+    return insights_of(flag_days(whole_series(fact), SERIES_KEY, factor), SERIES_KEY)
 
 
 def fare_calendar(fact: DataFrame, sentinel: str = SENTINEL_DATE) -> DataFrame:

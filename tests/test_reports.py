@@ -13,6 +13,7 @@ from fareflow.operators import fact as fo
 from fareflow.operators import series as so
 from fareflow.plans import reports as rp
 from fareflow.schemas import FACT_SCHEMA, SERIES_KEY
+from fareflow.sources.tables import read_table
 
 CASES = [
     ("avg_fare_by_route", rp.avg_fare_by_route, rp.AVG_FARE_BY_ROUTE_SQL),
@@ -140,3 +141,11 @@ def test_series_windows_stay_partitioned(spark, sf001):
     assert "SinglePartition" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert set(SERIES_KEY) <= set(rp.route_insights(spark, sf001).columns)
+
+
+def test_tasks_of_series_grow_with_the_fact(spark, sf0001, monkeypatch):
+    fact = read_table(spark, sf0001, "flight_availability")
+    want = so.route_insights(fact).collect()
+    monkeypatch.setattr(so, "ROWS_PER_TASK", 100)
+    assert so.whole_series(fact).rdd.getNumPartitions() > fact.count() // 100
+    assert sorted(so.route_insights(fact).collect(), key=str) == sorted(want, key=str)
