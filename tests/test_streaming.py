@@ -98,3 +98,13 @@ def test_stopped_insights_equal_one_pass(spark, sf0001, monkeypatch):
         refresh()
     refresh()
     assert same(insights.read_insights(spark, f"{folder}/out"), route_insights(fact))
+
+
+def test_insights_stream_computes_in_plain_batches(spark, sf0001):
+    fact = read_table(spark, sf0001, "flight_availability").where("id % 20 = 0")
+    folder = run_folder(spark, "plain-insights")
+    fact.write.parquet(f"{folder}/incoming")
+    query = insights.run_route_insights_stream(spark, f"{folder}/incoming", f"{folder}/out", f"{folder}/checkpoint")
+    # A processor called for each series took most of the time.
+    assert not query.lastProgress.stateOperators
+    assert same(insights.read_insights(spark, f"{folder}/out"), route_insights(fact))
