@@ -12,6 +12,7 @@ from fareflow.operators.series import route_insights
 from fareflow.schemas import FACT_NAMES
 from fareflow.session import run_folder
 from fareflow.sources.fact_table import FactTable
+from fareflow.sources.files import path_exists
 from fareflow.sources.tables import read_dimensions, read_table
 from fareflow.streaming import insights
 from fareflow.streaming.ingest import StreamedFares, run_quote_stream
@@ -108,3 +109,15 @@ def test_insights_stream_computes_in_plain_batches(spark, sf0001):
     # A processor called for each series took most of the time.
     assert not query.lastProgress.stateOperators
     assert same(insights.read_insights(spark, f"{folder}/out"), route_insights(fact))
+
+
+def test_load_stream_computes_in_plain_batches(spark, sf0001):
+    quotes = read_table(spark, sf0001, "quotes").where("request_id % 10 = 0")
+    dims, fact = read_dimensions(spark, sf0001), read_table(spark, sf0001, "flight_availability")
+    folder = run_folder(spark, "plain-load")
+    quotes.write.parquet(f"{folder}/incoming")
+    loaded = run_quote_stream(spark, f"{folder}/incoming", dims, fact, f"{folder}/load")
+    # A processor called for each load key, stored ones included, took most of the time.
+    assert not path_exists(spark, f"{folder}/load/checkpoints/readings/state")
+    want = ig.insert_if_absent(ig.first_write_wins(ig.normalise_readings(quotes, dims)), fact)
+    assert loaded.appended_rows().count() == want.count()
