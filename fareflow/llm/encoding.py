@@ -1,15 +1,19 @@
 """Encode whole texts with a BPE tokenizer, each distinct word once per batch.
 
 A text is cut before every single blank or line break that stands between two
-ordinary characters, and between a letter and a punctuation mark. BPE tokenizers always cut there too, so the ids of a text
-are those of its pieces in order. Cuts are skipped wherever that is not
-certain (runs of blanks, control characters, rare Unicode spaces); pieces then
-hold more than one word and stay exact.
+ordinary characters, and between a letter and a punctuation mark. BPE
+tokenizers always cut there too, so the ids of a text are those of its pieces
+in order. Cuts are skipped wherever that is not certain (runs of blanks,
+control characters, rare Unicode spaces); pieces then hold more than one word
+and stay exact.
 """
 
 from __future__ import annotations
 
+import codecs
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, repeat
@@ -23,8 +27,35 @@ GROUP_BYTES = 1 << 20
 ENCODED_WORDS = 5000  # distinct words encoded at a time
 WORD_OVERHEAD = 150  # bytes that a remembered word takes beside its text and ids
 
+# Words of Latin letters, whose lower case and composed form are one character each.
+_LATIN_WORD = "^[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_LOWER_WORD = "^[a-zß-öø-ÿ]+$"
+
+# The rules of tokenizers that lower-case texts and drop all blanks between words.
+_FOLDING = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+_WORDS_ONLY = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {
+            "type": "Split",
+            "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+            "behavior": "Removed",
+            "invert": True,
+        },
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+
 _MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
-_MARK[list(b".,;:!?")] = True
+# No mark that starts a contraction or stands within a special token.
+_MARK[list(b'.,;:!?#$%&*()"')] = True
 _LETTER[list(range(65, 91)) + list(range(97, 123))] = True
 
 
@@ -44,6 +75,17 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
+def byte_characters() -> str:
+    """The character that byte-level vocabularies spell each of the 256 bytes with.
+
+    Bytes that are printable in Latin-1 stand for themselves, the others for
+    the characters from U+0100 on in order.
+    """
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in plain else next(others)) for b in range(256))
+
+
 def text_groups(
     batches: Iterator[pa.RecordBatch], text: str, size: int = GROUP_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -112,6 +154,10 @@ class CachedEncoder:
         self.lists = id_lists([])
         self.size = 0
 
+    def encoded(self, words: list[str]) -> pa.Array:
+        """The id lists of words, straight from the tokenizer."""
+        return id_lists(self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
     def lists_of(self, words: pa.Array) -> pa.Array:
         """The id lists of distinct words."""
         texts = words.to_numpy(zero_copy_only=False).tolist()
@@ -121,9 +167,7 @@ class CachedEncoder:
             unseen = [texts[k] for k in new]
             # An encoding takes about a kilobyte until its ids are taken out.
             parts = [unseen[at : at + ENCODED_WORDS] for at in range(0, len(unseen), ENCODED_WORDS)]
-            lists = pa.concat_arrays(
-                [id_lists(self.tokenizer.encode_batch_fast(part, add_special_tokens=False)) for part in parts]
-            )
+            lists = pa.concat_arrays([self.encoded(part) for part in parts])
             size = lists.nbytes + sum(map(len, unseen)) + WORD_OVERHEAD * len(unseen)
             if self.size + size > self.remember:
                 # Keep the words of this group only; memory stays bounded.
@@ -144,7 +188,64 @@ class CachedEncoder:
         return joined(self.lists_of(words), codes, starts)
 
 
+class FoldingEncoder(CachedEncoder):
+    """A cached encoder for tokenizers that lower-case texts and mark where words end.
+
+    To such a tokenizer a piece of Latin letters only is its lower-case form,
+    whatever blank stands before it. These words need no normalising and no
+    splitting: the tokenizer merges thousands of them in one call, and the
+    marks tell their ids apart. All other pieces go the tokenizer's whole way.
+    """
+
+    def __init__(self, definition: str, remember: int = 32 << 20):
+        super().__init__(definition, remember)
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import Split
+
+        model = self.tokenizer.model
+        self.merger = Tokenizer(model)
+        self.merger.pre_tokenizer = Split(" ", "removed")
+        self.spelling = byte_characters()[:32] + " " + byte_characters()[33:]
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.last[number] = token.endswith(model.end_of_word_suffix)
+
+    @staticmethod
+    def fits(definition: str) -> bool:
+        """Whether a tokenizer works that way and knows every byte, within words and as their end.
+
+        Its added tokens must not look like words, or parts of words would be taken for them.
+        """
+        rules = json.loads(definition)
+        model = rules["model"]
+        suffix = model.get("end_of_word_suffix")
+        return (
+            (rules.get("normalizer"), rules.get("pre_tokenizer")) == (_FOLDING, _WORDS_ONLY)
+            and bool(suffix)
+            and not any(model.get(rule) for rule in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+            and not any(re.search(_LATIN_WORD, token["content"]) for token in rules.get("added_tokens") or [])
+            and all(c in model["vocab"] and c + suffix in model["vocab"] for c in byte_characters())
+        )
+
+    def encoded(self, words: list[str]) -> pa.Array:
+        lower = np.asarray(pc.match_substring_regex(pa.array(words, pa.large_string()), _LOWER_WORD))
+        simple, others = np.flatnonzero(lower), np.flatnonzero(~lower)
+        lists = super().encoded([words[k] for k in others])
+        if len(simple):
+            line = codecs.charmap_decode(" ".join([words[k] for k in simple]).encode(), "strict", self.spelling)[0]
+            ids = np.array(self.merger.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.append(0, np.flatnonzero(self.last[ids]) + 1)
+            lists = pa.concat_arrays([lists, pa.LargeListArray.from_arrays(pa.array(ends), pa.array(ids))])
+        return lists.take(pa.array(np.argsort(np.concatenate([others, simple]))))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, codes, starts = pieces(texts)
+        lower = pc.utf8_lower(pc.utf8_ltrim(words, " \n"))
+        folded = pc.if_else(pc.match_substring_regex(words, _LATIN_WORD), lower, words).dictionary_encode()
+        return joined(self.lists_of(folded.dictionary), folded.indices.to_numpy()[codes], starts)
+
+
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> CachedEncoder:
     """The encoder that all tasks of one Python worker share, with the words it remembers."""
-    return CachedEncoder(definition)
+    return (FoldingEncoder if FoldingEncoder.fits(definition) else CachedEncoder)(definition)

@@ -271,14 +271,8 @@ def decode(ids: np.ndarray, starts: np.ndarray, spelled: pa.Array) -> pa.Array:
 
 
 def token_bytes(tokenizer) -> pa.Array:
-    """The bytes each id of a byte-level vocabulary stands for.
-
-    Such vocabularies spell bytes as printable characters: those that are
-    printable in Latin-1 as themselves, the others from U+0100 on in order.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(plain)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+    """The bytes each id of a byte-level vocabulary stands for."""
+    byte_of = {character: byte for byte, character in enumerate(encoding.byte_characters())}
     special = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
     spelled = []
     for i in range(tokenizer.get_vocab_size()):

@@ -60,7 +60,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, read them back and list every document in them."""
     folder = run_folder(spark, "token_files")
     token_files.write_token_files(read_documents(spark, data_dir), definition_of(WORD_BPE), folder, END_ID)
-    return token_files.checksums(token_files.read_token_files(spark, folder))
+    return token_files.checksums(token_files.read_token_files(spark, folder, as_bytes=True))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from fareflow.llm import encoding
 from fareflow.llm.common import stored
@@ -35,6 +36,7 @@ SCALE = 1 << SCALE_BITS
 LANES = 2048
 BLOCK_IDS = 1 << 18
 CHECKPOINT_IDS = 1 << 17
+TEXT_BYTES = 1 << 22  # texts encoded together; words that repeat among them are encoded once
 LOW = 1 << 31  # lane states stay in [2**31, 2**63)
 
 BLOCK_SCHEMA = (
@@ -107,17 +109,39 @@ class Coder:
         return out.reshape(-1)[:n]
 
 
-def encode_ordered(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """Token ids of every document, ranged by ``doc_id``: part, doc_id, start (within the part), ids.
+def id_type(definition: str, end_id: int) -> np.dtype:
+    """The narrower of two unsigned integer types that holds every id of a tokenizer and ``end_id``."""
+    known = encoding.load_tokenizer(definition).get_vocab().values()
+    return np.dtype("<u2" if max(end_id, *known, 0) < 1 << 16 else "<u4")
 
-    ``end_id`` closes each document. Null texts count as empty; rows with a
-    null ``doc_id`` come first, and rows that share one follow each other.
+
+def ids_in(column: pa.Array, kind: np.dtype) -> np.ndarray:
+    """All ids of a binary column without nulls, in order."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].view(kind)
+
+
+def packed(ids: np.ndarray, bounds: np.ndarray, kind: np.dtype) -> pa.Array:
+    """A binary column of id runs between ``bounds``, one integer of type ``kind`` per id."""
+    ends = (bounds * kind.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(ids.astype(kind))]
+    )
+
+
+def encode_ordered(docs: DataFrame, definition: str, end_id: int, kind: np.dtype) -> DataFrame:
+    """Token ids of every document, ranged by ``doc_id``: part, doc_id, start (within the part), n_ids, ids.
+
+    ``ids`` are bytes, one integer of type ``kind`` per id: Spark moves them as
+    a whole, not one by one. ``end_id`` closes each document. Null texts count
+    as empty; rows with a null ``doc_id`` come first, and rows that share one
+    follow each other.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding.worker_encoder(definition)
         part, start = TaskContext.get().partitionId(), 0
-        for batch, texts in encoding.text_groups(batches, "text"):
+        for batch, texts in encoding.text_groups(batches, "text", TEXT_BYTES):
             ids, starts = encoder.encode(texts)
             closed = np.insert(ids, starts[1:], end_id)
             bounds = starts + np.arange(len(starts))
@@ -126,23 +150,24 @@ def encode_ordered(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
                     pa.array(np.full(len(batch), part, np.int32)),
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(start + bounds[:-1]),
-                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(closed.astype(np.int32))),
+                    pa.array(np.diff(bounds)),
+                    packed(closed, bounds, kind),
                 ],
-                ["part", "doc_id", "start", "ids"],
+                ["part", "doc_id", "start", "n_ids", "ids"],
             )
             start += len(closed)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(encoded, "part int, doc_id long, start long, ids array<int>")
+    return ordered.mapInArrow(encoded, "part int, doc_id long, start long, n_ids long, ids binary")
 
 
-def count_ids(encoded: DataFrame) -> DataFrame:
+def count_ids(encoded: DataFrame, kind: np.dtype) -> DataFrame:
     """How often each id occurs: id, n."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(batch.column(0).flatten().to_numpy())
+            found = np.bincount(ids_in(batch.column(0), kind))
             if len(found) > len(total):
                 found, total = total, found
             total[: len(found)] += found
@@ -155,9 +180,10 @@ def count_ids(encoded: DataFrame) -> DataFrame:
 def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int) -> None:
     """Encode ``docs`` (doc_id, text) and write the token files to the new folder ``folder``."""
     spark = docs.sparkSession
-    encoded = stored(encode_ordered(docs, definition, end_id), "token_ids")
+    kind = id_type(definition, end_id)
+    encoded = stored(encode_ordered(docs, definition, end_id, kind), "token_ids")
     # One row per id of the vocabulary, whatever the corpus holds.
-    counts = count_ids(encoded).orderBy("id").toPandas()
+    counts = count_ids(encoded, kind).orderBy("id").toPandas()
     ids, frequencies = counts["id"].to_numpy(np.int64), np.zeros(0, np.int64)
     if len(ids):
         frequencies = scaled_frequencies(ids, counts["n"].to_numpy(np.int64))
@@ -167,16 +193,16 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(ids, frequencies)
 
-        def block(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-            table = pa.Table.from_batches(rows).combine_chunks()
-            run = table["ids"].combine_chunks().flatten().to_numpy()
+        def block(documents: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(documents).select(["part", "doc_id", "start", "n_ids"])
+            run = np.concatenate([ids_in(rows.column("ids"), kind) for rows in documents])
             payload, marks = coder.encode(run)
             record = {
                 "part": table["part"][0].as_py(),
                 "start": table["start"][0].as_py(),
                 "n_ids": len(run),
                 "doc_ids": table["doc_id"].to_pylist(),
-                "doc_tokens": pc.list_value_length(table["ids"]).to_pylist(),
+                "doc_tokens": table["n_ids"].to_pylist(),
                 "crc32": zlib.crc32(run.astype("<u4").tobytes()),
                 "checkpoints": [{"word": at, "states": states} for at, states in marks],
                 "payload": payload,
@@ -186,7 +212,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         held: list[pa.RecordBatch] = []
         size = 0
         for batch in batches:
-            lengths = pc.list_value_length(batch.column("ids")).to_numpy()
+            lengths = batch.column("n_ids").to_numpy()
             begin = 0
             for row, length in enumerate(lengths):
                 # A block ends before it grows too long, and with its part.
@@ -219,18 +245,19 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     )
     # Where each part starts: one total per part.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = encoded.groupBy("part").agg(F.sum(F.size("ids")).alias("total"))
+    totals = encoded.groupBy("part").agg(F.sum("n_ids").alias("total"))
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
     placed = encoded.mapInArrow(blocks, BLOCK_SCHEMA).join(F.broadcast(bases), "part")
     placed = placed.withColumn("start", F.col("start") + F.col("base")).drop("base")
     placed.sortWithinPartitions("part", "start").write.partitionBy("part").parquet(f"{folder}/blocks")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
     """Decode token files: one row per document with doc_id, start and ids.
 
-    ``start`` counts the ids of all documents before it. A block whose ids
-    don't match its checksum raises an error.
+    ``start`` counts the ids of all documents before it. With ``as_bytes``,
+    ``ids`` are not an array but bytes, a little-endian 32-bit integer per id.
+    A block whose ids don't match its checksum raises an error.
     """
     table = spark.read.parquet(f"{folder}/table").toPandas()
     ids, frequencies = table["id"].to_numpy(np.int64), table["frequency"].to_numpy(np.int64)
@@ -248,21 +275,32 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 if zlib.crc32(run.astype("<u4").tobytes()) != block["crc32"]:
                     raise ValueError(f"damaged block at id {block['start']}")
                 bounds = np.cumsum([0] + block["doc_tokens"])
+                if as_bytes:
+                    lists = packed(run, bounds, np.dtype("<u4"))
+                else:
+                    lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(run.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(block["doc_ids"], pa.int64()),
                         pa.array(block["start"] + bounds[:-1]),
-                        pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(run.astype(np.int32))),
+                        lists,
                     ],
                     ["doc_id", "start", "ids"],
                 )
 
     stored_blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks")
-    return stored_blocks.drop("part").mapInArrow(documents, "doc_id long, start long, ids array<int>")
+    kind = "binary" if as_bytes else "array<int>"
+    return stored_blocks.drop("part").mapInArrow(documents, f"doc_id long, start long, ids {kind}")
 
 
 def checksums(documents: DataFrame) -> DataFrame:
-    """Replace ``ids`` by n_tokens and ids_crc32, the CRC of the ids as little-endian 32-bit integers."""
+    """Replace ``ids`` by n_tokens and ids_crc32, the CRC of the ids as little-endian 32-bit integers.
+
+    Ids may be arrays or those integers' bytes, which Spark sums up itself.
+    """
+    if isinstance(documents.schema["ids"].dataType, BinaryType):
+        n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+        return documents.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

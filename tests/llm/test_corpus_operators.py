@@ -370,6 +370,42 @@ def test_token_files_round_trip(spark, docs, no_docs, rows):
     assert token_files.read_token_files(spark, empty).count() == 0
 
 
+def test_token_files_give_ids_as_bytes(spark, docs):
+    name = definition("word_bpe_49k.json")
+    folder = run_folder(spark, "token_files_test")
+    token_files.write_token_files(docs, name, folder, 2)
+    arrays = token_files.read_token_files(spark, folder)
+    packed = token_files.read_token_files(spark, folder, as_bytes=True)
+    want = Counter((r.doc_id, r.start, np.array(r.ids, "<u4").tobytes()) for r in arrays.collect())
+    assert Counter((r.doc_id, r.start, bytes(r.ids)) for r in packed.collect()) == want
+    assert Counter(token_files.checksums(packed).collect()) == Counter(token_files.checksums(arrays).collect())
+    assert token_files.id_type(name, 2).itemsize == 2
+    assert token_files.id_type(name, 1 << 16).itemsize == 4
+
+
+def test_words_that_differ_in_case_or_blanks_are_encoded_once():
+    encoder = encoding.worker_encoder.__wrapped__(definition("word_bpe_49k.json"))
+    encoder.encode(encoding.pa.array(["Été the The\nTHE été"], encoding.pa.large_string()))
+    assert sorted(encoder.places) == ["the", "été"]
+
+
+def test_folded_words_keep_the_ids_of_the_tokenizer():
+    # Texts made up for this test, with special tokens, combining marks and symbols among the words.
+    texts = [
+        "", "Straße STRASSE ÿ Ÿ ß ẞ İstanbul ısı Æther ×2 ÷3 Ø ªb º µm",
+        "don't DON'T we'LL it's' 'tis o'clock rock'n'roll", "a### b$$$ (c) \"d\" e&f g*h 100%x x%y#z!?",
+        "a<|endoftext|>b <|STARTOFTEXT|> <|startoftext|>The end|> of<| text", "H\u0331 A\u030a e\u0301t i\u0307 Cafe\u0301s",
+        "two  blanks\ttab\r\nline\u00a0hard \u2003wide", "Привет Мир ΣΑΣ 中文 字 🙂🙂 a🙂b", "x" * 3000 + " " + "É" * 700, "word",
+    ]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        tokenizer = encoding.load_tokenizer(definition(name))
+        encoder = encoding.worker_encoder.__wrapped__(definition(name))
+        for _ in range(2):
+            ids, starts = encoder.encode(encoding.pa.array(texts, encoding.pa.large_string()))
+            got = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_coder_starts_from_any_checkpoint():
     rng = np.random.default_rng(1)
     ids = np.minimum(rng.geometric(0.01, 300_000), 5000).astype(np.int64)
